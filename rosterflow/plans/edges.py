@@ -40,3 +40,20 @@ def site_edges_added(spark: SparkSession, root: str) -> DataFrame:
 def site_edges_removed(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return edges_removed(t.barg_rows, t.work_sites)
+
+
+# The edge change sets stated as SQL over the same tables (DuckDB dialect).
+_EDGES_SQL = """
+WITH pairs AS (
+  SELECT b.file, 'EMP-' || b.empid AS empid, w.id AS site_id, w.name AS site_name
+  FROM barg_rows b JOIN work_sites w
+    ON upper(b.workstreet || ', ' || b.workcity || ', ' || b.workstate_acronym) = upper(w.name)
+  WHERE b.unionname = 'UCW'),
+c AS (SELECT max(file) AS v FROM barg_rows),
+p AS (SELECT max(file) AS v FROM barg_rows WHERE file < (SELECT v FROM c))
+SELECT empid, site_id, site_name FROM pairs WHERE file = (SELECT v FROM {a})
+EXCEPT
+SELECT empid, site_id, site_name FROM pairs WHERE file = (SELECT v FROM {b})
+"""
+EDGES_ADDED_SQL = _EDGES_SQL.format(a="c", b="p")
+EDGES_REMOVED_SQL = _EDGES_SQL.format(a="p", b="c")

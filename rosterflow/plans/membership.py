@@ -163,3 +163,54 @@ def membership_history_backfill(spark: SparkSession, root: str) -> DataFrame:
 def membership_by_local(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return membership_counts_by_local(t.barg_rows, t.member_statuses)
+
+
+# Membership jobs stated as SQL over the same tables (DuckDB dialect).
+_ACTIVE = "(lower(statusname) LIKE '%- active -%' OR lower(statusname) LIKE '%on leave%')"
+_CLASS = f"""CASE WHEN {_ACTIVE} THEN CASE
+  WHEN lower(statusname) LIKE 'agency fee payer%' THEN 'AFP'
+  WHEN lower(statusname) LIKE 'non member%' THEN 'Non-Member'
+  WHEN lower(statusname) LIKE 'member%' THEN 'Member' END END"""
+
+STATUS_REFRESH_SQL = f"""
+SELECT DISTINCT m.id, b.firstname, b.lastname, m.statusname,
+  trim(split_part(m.statusname, '-', 1), ' \t\n\r') AS member_status, 'EMP-' || b.empid AS empid
+FROM barg_rows b JOIN member_statuses m ON b.empid = m.clockid
+WHERE b.file = (SELECT max(file) FROM barg_rows) AND b.unionname = 'UCW' AND {_ACTIVE.replace('statusname', 'm.statusname')}
+  AND m.processingunitnumber IN (SELECT '000' || n || '01' FROM range(51, 75) t(n))
+"""
+
+STATUS_CHANGES_SQL = f"""
+WITH r AS ({STATUS_REFRESH_SQL}),
+n AS (SELECT * FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM status_baseline s WHERE s.empid = r.empid AND s.statusname = r.statusname)),
+k AS (SELECT *, row_number() OVER (PARTITION BY empid ORDER BY id DESC, statusname DESC, firstname DESC NULLS LAST, lastname DESC NULLS LAST) AS rn FROM n)
+SELECT empid, 'custom_id_3:' || id AS custom_id_3, firstname, lastname, statusname FROM k WHERE rn = 1
+"""
+
+STATUS_CLASSES_SQL = f"""
+SELECT statusname, trim(split_part(statusname, '-', 1), ' \t\n\r') AS head, {_ACTIVE} AS active,
+  {_CLASS} AS member_class, count(*) AS members
+FROM member_statuses WHERE statusname IS NOT NULL GROUP BY statusname
+"""
+
+HISTORY_MONTH_SQL = f"""
+SELECT make_date(2000 + CAST(substr(b.file, 1, 2) AS INT), CAST(substr(b.file, 3, 2) AS INT), 1) AS date,
+  b.firstname, b.lastname, b.unionlocal, b.company, b.worktourtype, b.workstreet, b.workcity,
+  b.workstate_acronym, m.id, m.statusname, {_CLASS.replace('statusname', 'm.statusname')} AS member_status, b.empid
+FROM barg_rows b LEFT JOIN member_statuses m ON b.empid = m.clockid
+WHERE b.file = (SELECT max(file) FROM barg_rows)
+"""
+
+MEMBERSHIP_BY_LOCAL_SQL = f"""
+WITH j AS (
+  SELECT b.unionlocal, b.empid, {_CLASS.replace('statusname', 'm.statusname')} AS cls
+  FROM barg_rows b LEFT JOIN member_statuses m ON b.empid = m.clockid
+  WHERE b.file = (SELECT max(file) FROM barg_rows) AND b.unionname = 'UCW')
+SELECT unionlocal, count(DISTINCT empid) AS employees,
+  count(DISTINCT CASE WHEN cls = 'Member' THEN empid END) AS members,
+  count(DISTINCT CASE WHEN cls = 'Non-Member' THEN empid END) AS non_members,
+  count(DISTINCT CASE WHEN cls = 'AFP' THEN empid END) AS afp,
+  count(DISTINCT CASE WHEN cls IS NULL THEN empid END) AS unclassified
+FROM j GROUP BY unionlocal
+"""

@@ -201,3 +201,21 @@ def roster_terminations(spark: SparkSession, root: str) -> DataFrame:
 
 def crosswalk_latest_address(spark: SparkSession, root: str) -> DataFrame:
     return latest_address_ids(Tables(spark, root).address_crosswalk)
+
+
+# Change sets stated as SQL over the same tables (DuckDB dialect), used to
+# check the DataFrame plans.
+TERMINATIONS_SQL = """
+WITH f AS (SELECT DISTINCT file FROM barg_rows ORDER BY file DESC LIMIT 2),
+c AS (SELECT max(file) AS v FROM f), p AS (SELECT min(file) AS v FROM f WHERE file < (SELECT v FROM c)),
+d AS (
+  SELECT empid FROM barg_rows WHERE file = (SELECT v FROM p) AND unionname = 'UCW'
+  EXCEPT
+  SELECT empid FROM barg_rows WHERE file = (SELECT v FROM c) AND unionname = 'UCW')
+SELECT 'custom_id_1:EMP-' || empid AS empid, 'Inactive' AS status FROM d
+"""
+
+CROSSWALK_LATEST_SQL = """
+SELECT custom_id_1, substr(max(interact_id), 6) AS address_id, count(DISTINCT interact_id) AS ids
+FROM address_crosswalk WHERE custom_id_1 IS NOT NULL GROUP BY custom_id_1
+"""

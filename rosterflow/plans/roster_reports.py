@@ -194,3 +194,72 @@ def dues_name_split(spark: SparkSession, root: str) -> DataFrame:
 def union_local_parse(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return local_texts(t.barg_rows, t.dues_lines)
+
+
+# Roster reports stated as SQL over the same tables (DuckDB dialect).
+FILE_PERIODS_SQL = """
+SELECT file,
+  CASE WHEN regexp_matches(substr(file, 1, 4), '^[0-9]{4}$') AND CAST(substr(file, 3, 2) AS INT) BETWEEN 1 AND 12
+       THEN make_date(2000 + CAST(substr(file, 1, 2) AS INT), CAST(substr(file, 3, 2) AS INT), 1) END AS period,
+  count(*) AS rows, count(DISTINCT CASE WHEN unionname = 'UCW' THEN empid END) AS union_employees
+FROM barg_rows GROUP BY file
+"""
+
+LATEST_FILES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file DESC) AS INT) AS rank, file, rows
+FROM (SELECT file, count(*) AS rows FROM barg_rows GROUP BY file ORDER BY file DESC LIMIT 2)
+"""
+
+CHURN_BY_FILE_SQL = """
+WITH f AS (SELECT file, lag(file) OVER (ORDER BY file) AS previous_file FROM (SELECT DISTINCT file FROM barg_rows)),
+u AS (SELECT DISTINCT file, empid FROM barg_rows WHERE unionname = 'UCW' AND empid IS NOT NULL)
+SELECT f.file, f.previous_file,
+  (SELECT count(*) FROM (SELECT empid FROM u WHERE file = f.file EXCEPT SELECT empid FROM u WHERE file = f.previous_file)) AS added,
+  (SELECT count(*) FROM (SELECT empid FROM u WHERE file = f.previous_file EXCEPT SELECT empid FROM u WHERE file = f.file)) AS removed,
+  (SELECT count(*) FROM (SELECT empid FROM u WHERE file = f.file INTERSECT SELECT empid FROM u WHERE file = f.previous_file)) AS kept
+FROM f WHERE f.previous_file IS NOT NULL
+"""
+
+NEW_FIELD_VALUES_SQL = """
+WITH u AS (SELECT file, workstreet || ', ' || workcity || ', ' || workstate_acronym AS label, unionlocal
+           FROM barg_rows WHERE unionname = 'UCW'),
+c AS (SELECT max(file) AS v FROM barg_rows)
+SELECT 'work_location' AS field, label AS value FROM
+  (SELECT label FROM u WHERE file = (SELECT v FROM c) EXCEPT SELECT label FROM u WHERE file <> (SELECT v FROM c))
+UNION ALL
+SELECT 'local', unionlocal FROM
+  (SELECT unionlocal FROM u WHERE file = (SELECT v FROM c) EXCEPT SELECT unionlocal FROM u WHERE file <> (SELECT v FROM c))
+"""
+
+ZIP_VALUES_SQL = """
+SELECT homezip,
+  CASE WHEN regexp_matches(homezip, '^[0-9]+(\\.0)?$') THEN
+    CASE WHEN length(n) < 5 THEN lpad(n, 5, '0') ELSE n END END AS zip5,
+  coalesce(regexp_matches(homezip, '^[0-9]+(\\.0)?$'), false) AS valid
+FROM (SELECT homezip, regexp_replace(regexp_extract(homezip, '^([0-9]+)', 1), '^0+(.)', '\\1') AS n
+      FROM (SELECT DISTINCT homezip FROM barg_rows))
+"""
+
+DUES_NAMES_SQL = """
+SELECT fullname,
+  CASE WHEN strpos(fullname, ' ') > 0 THEN regexp_replace(fullname, ' [^ ]*$', '') ELSE fullname END AS last_part,
+  CASE WHEN strpos(fullname, ' ') > 0 THEN regexp_extract(fullname, ' ([^ ]*)$', 1) END AS first_part
+FROM (SELECT DISTINCT fullname FROM dues_lines WHERE fullname IS NOT NULL)
+"""
+
+LOCAL_TEXTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT 'roster' AS source, pstext AS text FROM barg_rows WHERE pstext IS NOT NULL
+  UNION
+  SELECT DISTINCT 'dues', local FROM dues_lines WHERE local IS NOT NULL),
+p AS (
+  SELECT source, text, split_part(text, ' ', 1) AS "union",
+    CASE WHEN source = 'roster' THEN nullif(regexp_extract(split_part(text, ' ', 2), '[0-9]+'), '')
+         ELSE ltrim(nullif(regexp_extract(text, '[0-9]+'), ''), '0') END AS local
+  FROM t)
+SELECT source, text, "union", local,
+  CASE WHEN local = '13000' THEN 'D2-13' WHEN local LIKE '1%' THEN 'D1' WHEN local LIKE '2%' THEN 'D2-13'
+       WHEN local LIKE '3%' THEN 'D3' WHEN local LIKE '4%' THEN 'D4' WHEN local LIKE '6%' THEN 'D6'
+       WHEN local LIKE '7%' THEN 'D7' WHEN local LIKE '9%' THEN 'D9' END AS district
+FROM p
+"""
