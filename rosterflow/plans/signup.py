@@ -38,9 +38,10 @@ TWITTER_COLUMNS = ["session_id", "twitter", "social_media_tag_twitter"]
 LEDGER_COLUMNS = ["session_id", "date_submitted", "flow"]
 
 
-def new_signups(landed: DataFrame, ledger: DataFrame, survey: int = SIGNUP_SURVEY) -> DataFrame:
-    """One flattened, cleaned row per new complete sign-up session (lowest response id)."""
-    fresh = new_complete_sessions(landed, ledger, [survey], FLOW)
+def new_signups(landed: DataFrame, ledger: DataFrame, survey: int = SIGNUP_SURVEY, seen: bool = False) -> DataFrame:
+    """One flattened, cleaned row per new complete sign-up session (lowest
+    response id); with ``seen`` the sessions the ledger already has instead."""
+    fresh = new_complete_sessions(landed, ledger, [survey], FLOW, seen=seen)
     texts_opt = F.coalesce(option_has("doc", "4/70", "10104", "original_answer"), F.lit(False))
     engaged = F.coalesce(option_has("doc", "4/33", "10038", "option"), F.lit(False))
     facebook = strip_ws(option_field("doc", "66", "10039", "original_answer"))

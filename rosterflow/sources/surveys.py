@@ -72,7 +72,8 @@ def ledger_keys(ledger: DataFrame, flow: str | None) -> DataFrame:
     return rows.filter(F.col("session_id").isNotNull() & (strip_ws("session_id") != "")).select("session_id").distinct()
 
 
-def new_complete_sessions(landed: DataFrame, ledger: DataFrame, surveys: list[int], flow: str | None) -> DataFrame:
+def new_complete_sessions(landed: DataFrame, ledger: DataFrame, surveys: list[int], flow: str | None,
+                          seen: bool = False) -> DataFrame:
     """Parsed complete responses of ``surveys`` whose session the ledger lacks.
 
     The anti join runs before any answer is extracted, so only unseen
@@ -80,4 +81,4 @@ def new_complete_sessions(landed: DataFrame, ledger: DataFrame, surveys: list[in
     parsed = parse_responses(landed.filter(F.col("survey_id").isin(surveys))).filter(
         (F.col("status") == COMPLETE) & F.col("session_id").isNotNull()
     )
-    return parsed.join(ledger_keys(ledger, flow), "session_id", "left_anti")
+    return parsed.join(ledger_keys(ledger, flow), "session_id", "left_semi" if seen else "left_anti")
