@@ -9,6 +9,7 @@ recorded one, or a test double."""
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -319,16 +320,22 @@ def run_summary(metrics: DataFrame, run_id: str) -> DataFrame:
     )
 
 
-def change_sets(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], DataFrame]:
-    """All change sets of the current roster period, with new sites created
-    first so the site, person and link jobs join to the extended dimension."""
+def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4) -> tuple[dict[str, DataFrame], DataFrame]:
+    """All change sets of the current roster period, each written as its own
+    table under ``folder`` and read back.
+
+    New sites are written first, so their ids are fixed once and the site,
+    person and link jobs join to the extended dimension. The other change sets
+    are independent; their jobs are submitted from a small thread pool so
+    several run at once on the cluster. Written tables also cut the lineage:
+    a lost executor costs one step, not the whole period."""
     t = Tables(spark, root)
     roster = t.barg_rows
-    created = sites.new_sites(roster, t.work_sites)
+    sites.new_sites(roster, t.work_sites).write.mode("errorifexists").parquet(f"{folder}/new_sites")
+    created = spark.read.parquet(f"{folder}/new_sites")
     dim = union_by_name(t.work_sites.select(*sites.SITE_COLUMNS), created)
     refresh = membership.status_refresh(roster, t.member_statuses)
-    return {
-        "new_sites": created,
+    plans = {
         "deactivate_sites": sites.unstaffed_sites(roster, dim),
         "reactivate_sites": sites.reactivated_sites(roster, dim),
         "site_local_changes": sites.site_local_changes(roster, dim),
@@ -339,7 +346,17 @@ def change_sets(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], D
         "edges_removed": edges.edges_removed(roster, dim),
         "edges_added": edges.edges_added(roster, dim),
         "member_status_changes": membership.status_changes(refresh, t.status_baseline),
-    }, roster
+    }
+
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        list(pool.map(write, plans.items()))
+    out = {"new_sites": created}
+    out.update({name: spark.read.parquet(f"{folder}/{name}") for name in plans})
+    return out, roster
 
 
 # Entry points over a tables folder.
@@ -379,8 +396,8 @@ def tag_vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_sync_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the outbox of the current period, with per-step counts."""
-    changes, roster = change_sets(spark, root)
     folder = run_folder(spark, "roster_sync")
+    changes, roster = change_sets(spark, root, f"{folder}/changes")
     run_id = folder.rsplit("/", 1)[-1]
     build_outbox(changes, roster, run_id).write.mode("errorifexists").parquet(f"{folder}/outbox")
     outbox = spark.read.parquet(f"{folder}/outbox")
