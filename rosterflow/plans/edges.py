@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.codes import prefix_id
 from rosterflow.operators.sites import join_sites, union_rows
-from rosterflow.operators.snapshots import diff_versions
+from rosterflow.operators.snapshots import diff_versions, snapshot_bounds
 from rosterflow.plans.people import PERSON_PREFIX
 from rosterflow.sources.tables import Tables
 
@@ -19,7 +19,7 @@ def edge_flags(roster: DataFrame, sites: DataFrame) -> DataFrame:
     presence flags; both sides are case-folded for the match."""
     rows = join_sites(union_rows(roster), sites, fold_case=True)
     pairs = rows.select("file", prefix_id("empid", PERSON_PREFIX).alias("empid"), "site_id", "site_name")
-    return diff_versions(pairs, EDGE_COLUMNS)
+    return diff_versions(pairs, EDGE_COLUMNS, "file", *snapshot_bounds(roster))
 
 
 def edges_added(roster: DataFrame, sites: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from rosterflow.functions.text import address_case, is_whole_number, pad_zip, ti
 from rosterflow.operators.ranking import greatest_per_key
 from rosterflow.operators.sets import not_exists
 from rosterflow.operators.sites import REMOTE_STREET, join_sites, union_rows
-from rosterflow.operators.snapshots import current_version, diff_versions, same_period
+from rosterflow.operators.snapshots import current_version, diff_versions, same_period, snapshot_bounds
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import Tables
 
@@ -34,6 +34,11 @@ PERSON_COLUMNS = [
 ]
 
 
+def _bounds(roster: DataFrame):
+    """("file", current, previous) of the whole roster, for :func:`diff_versions`."""
+    return ("file", *snapshot_bounds(roster))
+
+
 def _blank(c):
     return F.coalesce(c, F.lit(""))
 
@@ -57,7 +62,7 @@ def person_changes(roster: DataFrame, sites: DataFrame, district: str = DISTRICT
         F.when(remote, F.lit(REMOTE_LABEL)).alias("wfh_status"),
         "workstate_acronym",
     )
-    flags = diff_versions(tuples, PERSON_TUPLE)
+    flags = diff_versions(tuples, PERSON_TUPLE, *_bounds(roster))
     changed = flags.filter(F.col("in_current") & ~F.col("in_previous")).select(*PERSON_TUPLE)
     shaped = changed.select(
         *[
@@ -109,7 +114,7 @@ def address_diff(roster: DataFrame, state_column: str = "workstate_acronym") ->
     The state column is a parameter; the CRM sync has always sent the work
     state here."""
     tuples = union_rows(roster).select("file", *[F.col(state_column).alias("state") if c == "state" else c for c in ADDRESS_TUPLE])
-    flags = diff_versions(tuples, ADDRESS_TUPLE)
+    flags = diff_versions(tuples, ADDRESS_TUPLE, *_bounds(roster))
     return flags.filter(F.col("in_current") & ~F.col("in_previous")).select(*ADDRESS_TUPLE)
 
 
@@ -161,7 +166,7 @@ def address_changes(roster: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 def terminations(roster: DataFrame) -> DataFrame:
     """Union employees of the previous snapshot with no union row in the current one."""
-    flags = diff_versions(union_rows(roster).select("file", "empid"), ["empid"])
+    flags = diff_versions(union_rows(roster).select("file", "empid"), ["empid"], *_bounds(roster))
     gone = flags.filter(F.col("in_previous") & ~F.col("in_current"))
     return gone.select(prefix_id("empid", PERSON_KEY_PREFIX).alias("empid"), F.lit("Inactive").alias("status"))
 

@@ -12,7 +12,7 @@ from rosterflow.functions.dates import period_from_file
 from rosterflow.functions.text import address_case, is_whole_number, pad_zip, split_last_space, strip_ws
 from rosterflow.operators.sets import union_by_name
 from rosterflow.operators.sites import roster_label, union_rows
-from rosterflow.operators.snapshots import current_snapshot, first_seen, latest_versions, version_pairs
+from rosterflow.operators.snapshots import current_snapshot, current_version, first_seen, latest_versions, version_pairs
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import Tables
 
@@ -68,7 +68,7 @@ def new_field_values(roster: DataFrame) -> DataFrame:
             F.struct(F.lit("local").alias("field"), F.col("unionlocal").alias("value")),
         )),
     )
-    return first_seen(long, ["field", "value"])
+    return first_seen(long, ["field", "value"], current=current_version(roster))
 
 
 def new_field_lists(roster: DataFrame, fields: list[str] = NEW_VALUE_FIELDS) -> DataFrame:
