@@ -99,8 +99,11 @@ def headcount_approx(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame,
 
 
 def store_headcount(cells: DataFrame, path: str) -> None:
-    """Overwrite the stored headcount table, one ``date`` partition per quarter."""
-    cells.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+    """Overwrite the stored headcount table, one ``date`` partition per quarter.
+
+    Cells are few (bounded by the lookup combinations present, not by the
+    facts), so each quarter is written by one task as one file."""
+    cells.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
 def headcount_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -97,11 +97,17 @@ def ledger_rows(signups: DataFrame, flow: str = FLOW) -> DataFrame:
 
 
 def run_signup_intake(landed: DataFrame, ledger: DataFrame, export_dirs: list[str], run_time: dt.datetime,
-                      ledger_path: str) -> DataFrame:
+                      ledger_path: str, work_dir: str | None = None) -> DataFrame:
     """Write the three exports to every export folder, then a new ledger
     version at ``ledger_path`` with the new sessions appended (existing rows,
-    blank and stale keys included, are kept). Returns the appended rows."""
+    blank and stale keys included, are kept). Returns the appended rows.
+
+    With ``work_dir`` the new sessions are written there once and every export
+    reads that copy, instead of parsing the responses again per file."""
     signups = new_signups(landed, ledger)
+    if work_dir is not None:
+        signups.write.mode("errorifexists").parquet(f"{work_dir}/signups")
+        signups = landed.sparkSession.read.parquet(f"{work_dir}/signups")
     for stem, df in {"entity": entities(signups), "info": info(signups), "twitter": twitter(signups)}.items():
         export_csv(df, export_dirs, stem, run_time)
     appended = ledger_rows(signups).withColumn("processed_at", F.lit(run_time).cast("timestamp_ntz"))
@@ -139,4 +145,5 @@ def signup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
     return run_signup_intake(
         t.survey_responses, t.response_ledger, [f"{folder}/exports", f"{folder}/archive"],
         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), f"{folder}/response_ledger",
+        work_dir=f"{folder}/work",
     )
