@@ -1,0 +1,22 @@
+"""Joins to lookup tables whose size is checked before they are broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup, in rows, that is shipped whole to every executor. The fixed
+# lookups (states, unit codes, ZIP areas) are far below it; a lookup that has
+# grown past it is joined by a shuffle instead.
+LOOKUP_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(lookup: DataFrame, max_rows: int = LOOKUP_MAX_ROWS) -> DataFrame:
+    """``lookup`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows of the lookup, never the
+    fact side. A larger lookup is returned unmarked, so the join shuffles
+    both sides on the key (adaptive execution may still broadcast it when its
+    runtime size is below ``spark.sql.autoBroadcastJoinThreshold``)."""
+    rows = lookup.limit(max_rows + 1).count()
+    return F.broadcast(lookup) if rows <= max_rows else lookup

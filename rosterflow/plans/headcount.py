@@ -7,8 +7,9 @@ single join tree serves both and the label makes a final de-duplication
 unnecessary.
 
 Plan shape: date filter pushed into the scan; the three fixed lookup tables
-(53 states, a dozen unit codes, a few hundred ZIP areas) are broadcast, so the
-fact side never shuffles for the joins; the distinct count runs as a partial
+(53 states, a dozen unit codes, a few hundred ZIP areas) are broadcast after a
+bounded row check, so the fact side never shuffles for the joins (a lookup
+past the bound is joined by a shuffle instead); the distinct count runs as a partial
 aggregate on (cell, uuid) followed by a count per cell, which keeps a hot cell
 spread over many tasks."""
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import strip_leading_zeros
+from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import Tables
 
@@ -42,14 +44,14 @@ def in_unit_facts(facts: DataFrame, fmc_codes: DataFrame, states: DataFrame, sta
     kept = (
         facts.filter(F.col("date") >= F.lit(start))
         .join(
-            F.broadcast(fmc),
+            broadcast_if_small(fmc),
             (F.col("fmc_code") == F.col("__code")) & (F.col("fmc_reason_type") == F.col("__reason")),
             "left",
         )
         .filter(F.coalesce(F.col("in_barg_unit"), F.lit(True)))
     )
     districts = states.select(F.col("state").alias("__state"), "district")
-    return kept.join(F.broadcast(districts), F.col("building_state") == F.col("__state"), "left")
+    return kept.join(broadcast_if_small(districts), F.col("building_state") == F.col("__state"), "left")
 
 
 def _label(c):
@@ -65,7 +67,7 @@ def headcount(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame, zip_cbs
     key or a missing lookup becomes ``(null)``."""
     zips = zip_cbsa.select(F.col("zip").alias("__zip"), "cbsa_title")
     rows = in_unit_facts(facts, fmc_codes, states, start).join(
-        F.broadcast(zips), F.col("building_zip5") == F.col("__zip"), "left"
+        broadcast_if_small(zips), F.col("building_zip5") == F.col("__zip"), "left"
     )
     cells = rows.select(
         F.col("date"),

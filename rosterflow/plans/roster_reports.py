@@ -32,14 +32,15 @@ def churn_by_file(roster: DataFrame) -> DataFrame:
 
     Each (file, empid) presence also counts as presence in the predecessor
     slot of the next file, so one grouping on (file, empid) yields all three
-    counts for every pair; the file list itself is tiny and broadcast."""
+    counts for every pair. The file pairs are one row per snapshot file;
+    adaptive execution broadcasts them when their runtime size is small."""
     present = union_rows(roster).filter(F.col("empid").isNotNull()).select("file", "empid").distinct()
     files = roster.select("file").distinct()
     pairs = version_pairs(files)
     nxt = pairs.filter(F.col("previous_file").isNotNull()).select(
         F.col("previous_file").alias("__from"), F.col("file").alias("__to")
     )
-    as_previous = present.join(F.broadcast(nxt), present["file"] == nxt["__from"]).select(
+    as_previous = present.join(nxt, present["file"] == nxt["__from"]).select(
         F.col("__to").alias("file"), "empid", F.lit(False).alias("__cur"), F.lit(True).alias("__prev")
     )
     as_current = present.select("file", "empid", F.lit(True).alias("__cur"), F.lit(False).alias("__prev"))
@@ -52,7 +53,7 @@ def churn_by_file(roster: DataFrame) -> DataFrame:
         F.count_if(F.col("c") & F.col("p")).alias("kept"),
     )
     with_prev = pairs.filter(F.col("previous_file").isNotNull())
-    return F.broadcast(with_prev).join(counts, "file", "left").select(
+    return with_prev.join(counts, "file", "left").select(
         "file", "previous_file",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["added", "removed", "kept"]],
     )
