@@ -288,30 +288,46 @@ def pending(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
     return outbox.join(done, "outbox_id", "left_anti")
 
 
+def _sent(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
+    return outbox.select("outbox_id", "step", "step_no").join(
+        outcomes.select("outbox_id", "entity_key", "status", "success"), "outbox_id", "left"
+    ).withColumn("success", F.coalesce(F.col("success"), F.lit(False)))
+
+
+def failures(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Every outbox row without a successful outcome: (step_no, step,
+    outbox_id, entity_key, status); ``status`` is NULL when no reply came.
+    A distributed table, however many rows failed."""
+    return _sent(outbox, outcomes).filter(~F.col("success")).select(
+        "step_no", "step", "outbox_id", "entity_key", "status")
+
+
 def tally(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Per step: ``number`` of rows, ``count`` of successes and the full,
-    sorted ``error_list`` of (key, status)."""
-    sent = outbox.select("outbox_id", "step", "step_no").join(
-        outcomes.select("outbox_id", "entity_key", "status", "success"), "outbox_id", "left")
-    return sent.groupBy("step_no", "step").agg(
-        F.count(F.lit(1)).alias("number"),
-        F.count_if(F.coalesce(F.col("success"), F.lit(False))).alias("count"),
-        F.sort_array(F.collect_list(F.when(~F.coalesce(F.col("success"), F.lit(False)),
-                                           F.struct(F.col("entity_key").alias("key"), F.col("status").alias("status"))))
-                     ).alias("error_list"),
+    """Per step: ``number`` of rows, ``count`` of successes and
+    ``error_counts``, the failures per reply status as sorted (status, n).
+
+    Counting runs as partial aggregates; a step's list holds one entry per
+    distinct status, never one per failed row (those are in :func:`failures`)."""
+    per_status = _sent(outbox, outcomes).groupBy("step_no", "step", "status", "success").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_status.groupBy("step_no", "step").agg(
+        F.sum("n").alias("number"),
+        F.coalesce(F.sum(F.when(F.col("success"), F.col("n"))), F.lit(0)).alias("count"),
+        F.sort_array(F.collect_list(F.when(~F.col("success"), F.struct("status", "n")))).alias("error_counts"),
     )
 
 
 def run_summary(metrics: DataFrame, run_id: str) -> DataFrame:
-    """One report text for the run: a line per step in order, with its errors."""
+    """One report text for the run: a line per step in order, with its
+    failures counted per reply status (``no reply`` when none came)."""
     def line(m):
-        errors = F.array_join(F.transform(m["error_list"], lambda e: F.concat(
-            e["key"], F.lit(" ("), F.coalesce(e["status"].cast("string"), F.lit("no reply")), F.lit(")"))), ", ")
+        errors = F.array_join(F.transform(m["error_counts"], lambda e: F.concat(
+            e["n"].cast("string"), F.lit(" \u00d7 "), F.coalesce(e["status"].cast("string"), F.lit("no reply")))), ", ")
         return F.concat(m["step"], F.lit(": "), m["count"].cast("string"), F.lit(" of "), m["number"].cast("string"),
-                        F.lit(" sent"), F.when(F.size(m["error_list"]) > 0, F.concat(F.lit("; errors: "), errors))
+                        F.lit(" sent"), F.when(F.size(m["error_counts"]) > 0, F.concat(F.lit("; errors: "), errors))
                         .otherwise(F.lit("")))
 
-    ordered = metrics.agg(F.sort_array(F.collect_list(F.struct("step_no", "step", "number", "count", "error_list"))).alias("m"))
+    ordered = metrics.agg(F.sort_array(F.collect_list(F.struct("step_no", "step", "number", "count", "error_counts"))).alias("m"))
     return ordered.select(
         F.lit(run_id).alias("run_id"),
         F.concat(F.lit(f"Roster sync run {run_id}\n"), F.array_join(F.transform("m", line), "\n")).alias("report"),

@@ -4,6 +4,7 @@ the run summary, on small hand-built rows."""
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 
 from rosterflow.plans import crm
@@ -75,9 +76,15 @@ def test_delivery_tally_and_summary(spark):
         ("EMP-0", True), ("EMP-1", True), ("EMP-2", False), ("EMP-3", False)]
     assert sorted(r["outbox_id"] for r in crm.pending(outbox, outcomes).collect()) == ["o2", "o3"]
     m = crm.tally(outbox, outcomes).first()
-    assert (m["number"], m["count"], [tuple(e) for e in m["error_list"]]) == (4, 2, [("EMP-2", 204), ("EMP-3", 500)])
+    assert (m["number"], m["count"], [tuple(e) for e in m["error_counts"]]) == (4, 2, [(204, 1), (500, 1)])
+    failed = sorted((r["entity_key"], r["status"]) for r in crm.failures(outbox, outcomes).collect())
+    assert failed == [("EMP-2", 204), ("EMP-3", 500)]
     report = crm.run_summary(crm.tally(outbox, outcomes), "run").first()["report"]
-    assert report == "Roster sync run run\nperson_changes: 2 of 4 sent; errors: EMP-2 (204), EMP-3 (500)"
+    assert report == "Roster sync run run\nperson_changes: 2 of 4 sent; errors: 1 \u00d7 204, 1 \u00d7 500"
+    # A row with no outcome at all counts as a failure with no reply.
+    unsent = outbox.unionByName(outbox.limit(1).withColumn("outbox_id", F.lit("o9")).withColumn("entity_key", F.lit("EMP-9")))
+    report = crm.run_summary(crm.tally(unsent, outcomes), "run").first()["report"]
+    assert report.endswith("2 of 5 sent; errors: 1 \u00d7 no reply, 1 \u00d7 204, 1 \u00d7 500")
 
 
 def test_fetch_retries(spark):
