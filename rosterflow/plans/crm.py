@@ -317,9 +317,39 @@ def tally(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(metrics: DataFrame, run_id: str) -> DataFrame:
-    """One report text for the run: a line per step in order, with its
-    failures counted per reply status (``no reply`` when none came)."""
+# JSON shape of one step's published result.
+STEP_OUTPUT_SCHEMA = "number long, count long, error_counts array<struct<status:int,n:long>>"
+
+
+def publish_step_metrics(metrics: DataFrame, run_id: str, path: str) -> None:
+    """Publish each step's result of run ``run_id`` to the run-metrics table
+    at ``path``: (run_id, step_no, step, published_at, output JSON).
+
+    The table is partitioned by ``run_id`` with dynamic overwrite, so
+    republishing a run replaces its rows and other runs stay as they are."""
+    out = metrics.select(
+        F.lit(run_id).alias("run_id"), "step_no", "step",
+        F.current_timestamp().alias("published_at"),
+        F.to_json(F.struct("number", "count", "error_counts")).alias("output"),
+    )
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
+def latest_run_metrics(published: DataFrame) -> DataFrame:
+    """Step metrics of the most recently published run, decoded from JSON:
+    (run_id, step_no, step, number, count, error_counts)."""
+    latest = published.agg(F.max_by("run_id", "published_at").alias("run_id"))
+    rows = published.join(latest, "run_id", "left_semi")
+    return rows.select("run_id", "step_no", "step", F.from_json("output", STEP_OUTPUT_SCHEMA).alias("o")).select(
+        "run_id", "step_no", "step", "o.number", "o.count", "o.error_counts")
+
+
+def run_summary(metrics: DataFrame, run_id: str | None = None) -> DataFrame:
+    """One report text per run: a line per step in order, with its failures
+    counted per reply status (``no reply`` when none came).
+
+    With ``run_id`` the metrics are of that one run (a run without steps
+    still gets a report); otherwise ``metrics`` carries a ``run_id`` column."""
     def line(m):
         errors = F.array_join(F.transform(m["error_counts"], lambda e: F.concat(
             e["n"].cast("string"), F.lit(" \u00d7 "), F.coalesce(e["status"].cast("string"), F.lit("no reply")))), ", ")
@@ -327,15 +357,32 @@ def run_summary(metrics: DataFrame, run_id: str) -> DataFrame:
                         F.lit(" sent"), F.when(F.size(m["error_counts"]) > 0, F.concat(F.lit("; errors: "), errors))
                         .otherwise(F.lit("")))
 
-    ordered = metrics.agg(F.sort_array(F.collect_list(F.struct("step_no", "step", "number", "count", "error_counts"))).alias("m"))
+    steps = F.sort_array(F.collect_list(F.struct("step_no", "step", "number", "count", "error_counts"))).alias("m")
+    if run_id is None:
+        ordered = metrics.groupBy("run_id").agg(steps)
+    else:
+        ordered = metrics.agg(steps).select(F.lit(run_id).alias("run_id"), "m")
     return ordered.select(
-        F.lit(run_id).alias("run_id"),
-        F.concat(F.lit(f"Roster sync run {run_id}\n"), F.array_join(F.transform("m", line), "\n")).alias("report"),
+        "run_id",
+        F.concat(F.lit("Roster sync run "), F.col("run_id"), F.lit("\n"), F.array_join(F.transform("m", line), "\n")).alias("report"),
         F.aggregate("m", F.lit(0).cast("long"), lambda acc, m: acc + m["number"]).alias("rows"),
         F.aggregate("m", F.lit(0).cast("long"), lambda acc, m: acc + m["count"]).alias("sent"),
     )
 
 
+def reply_fields(outcomes: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Successful outcomes with values read from their JSON reply.
+
+    ``fields`` maps a column name to a JSON path, e.g. ``{"crm_id": "$.id"}``
+    or ``"$.identifiers[0]"`` for the first identifier. A reply that is not
+    JSON, or lacks the path, gives NULL."""
+    doc = F.try_parse_json("reply")
+    return outcomes.filter(F.col("success")).select(
+        "outbox_id", "step", "entity_key",
+        *[F.try_variant_get(doc, path, "string").alias(name) for name, path in fields.items()],
+    )
+
+
 def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4) -> tuple[dict[str, DataFrame], DataFrame]:
     """All change sets of the current roster period, each written as its own
     table under ``folder`` and read back.

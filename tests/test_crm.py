@@ -100,3 +100,41 @@ def test_fetch_retries(spark):
     got = {r["key"]: (r["body"], r["error"], r["attempts"]) for r in fetch_by_key(keys, "k", fetch, 2, [0, 0, 0]).collect()}
     assert got["a"] == ("body-a", None, 1)
     assert got["bad"][0] is None and got["bad"][1].startswith("ConnectionError") and got["bad"][2] == 3
+
+
+def test_published_metrics_report_latest_run(spark, tmp_path):
+    metrics = spark.createDataFrame(
+        [(1, "new_sites", 3, 3, []), (5, "person_changes", 4, 2, [(None, 1), (500, 1)])],
+        "step_no int, step string, number long, count long, error_counts array<struct<status:int,n:long>>",
+    )
+    path = str(tmp_path / "run_metrics")
+    crm.publish_step_metrics(metrics.filter("step_no = 1"), "r1", path)
+    crm.publish_step_metrics(metrics, "r2", path)
+    # Republishing a run replaces its rows instead of adding to them.
+    crm.publish_step_metrics(metrics, "r2", path)
+    published = spark.read.parquet(path)
+    assert sorted((r["run_id"], r["n"]) for r in published.groupBy("run_id").agg(F.count("*").alias("n")).collect()) == [
+        ("r1", 1), ("r2", 2)]
+    latest = crm.latest_run_metrics(published)
+    assert sorted((r["run_id"], r["step"]) for r in latest.collect()) == [("r2", "new_sites"), ("r2", "person_changes")]
+    report = crm.run_summary(latest).collect()
+    assert len(report) == 1 and report[0]["run_id"] == "r2" and (report[0]["rows"], report[0]["sent"]) == (7, 5)
+    assert report[0]["report"] == ("Roster sync run r2\nnew_sites: 3 of 3 sent\n"
+                                   "person_changes: 2 of 4 sent; errors: 1 × no reply, 1 × 500")
+    # A run without steps still gets its report line.
+    empty = crm.run_summary(metrics.limit(0), "r3").collect()
+    assert [(r["run_id"], r["report"], r["rows"]) for r in empty] == [("r3", "Roster sync run r3\n", 0)]
+
+
+def test_reply_fields(spark):
+    # Made-up CRM replies for the test, including one that is not JSON.
+    outcomes = spark.createDataFrame(
+        [("o1", "address", "EMP-1", 201, '{"id": "c1", "identifiers": ["i1", "i2"]}', True),
+         ("o2", "address", "EMP-2", 200, "not json", True),
+         ("o3", "address", "EMP-3", 500, '{"id": "c3"}', False),
+         ("o4", "address", "EMP-4", 200, None, True)],
+        crm.OUTCOME_SCHEMA,
+    )
+    got = {r["entity_key"]: (r["crm_id"], r["first_identifier"])
+           for r in crm.reply_fields(outcomes, {"crm_id": "$.id", "first_identifier": "$.identifiers[0]"}).collect()}
+    assert got == {"EMP-1": ("c1", "i1"), "EMP-2": (None, None), "EMP-4": (None, None)}
