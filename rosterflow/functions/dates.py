@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions._col import col_of
 
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 MICROS_PER_DAY = 86_400_000_000
 DOCUMENT_TIME_FORMAT = "yyyy-MM-dd HH'hr'mm'm'ss's'"
 EXPORT_TIME_FORMAT = "yyyy-MM-dd_HH-mm-ss"

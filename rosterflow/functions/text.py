@@ -107,7 +107,7 @@ def pad_zip(c) -> Column:
     ``501`` and ``501.0`` give ``00501``; longer numbers are unchanged; NULL,
     hyphenated or other text gives NULL (see :func:`is_whole_number`)."""
     v = col_of(c)
-    digits = F.regexp_extract(v, r"^([0-9]+)(\.0)?$", 1)
+    digits = F.regexp_extract(v, r"^([0-9]+)(\.0)?\z", 1)
     number = F.regexp_replace(digits, r"^0+(?=.)", "")
     padded = F.when(F.length(number) < 5, F.lpad(number, 5, "0")).otherwise(number)
     return F.when(is_whole_number(v), padded)
@@ -115,7 +115,7 @@ def pad_zip(c) -> Column:
 
 def is_whole_number(c) -> Column:
     """True for digits optionally followed by ``.0``; false for NULL and other text."""
-    return F.coalesce(col_of(c).rlike(r"^[0-9]+(\.0)?$"), F.lit(False))
+    return F.coalesce(col_of(c).rlike(r"^[0-9]+(\.0)?\z"), F.lit(False))
 
 
 def strip_tags(c) -> Column:

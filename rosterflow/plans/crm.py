@@ -99,9 +99,9 @@ SIGNUP_IMPORT_RULES = {
     "session_id": [("required", None)],
     "first_name": [("required", None), ("max_length", 100)],
     "last_name": [("required", None), ("max_length", 100)],
-    "email": [("required", None), ("pattern", r"^[^@\s]+@[^@\s]+\.[^@\s]+$")],
-    "home_state": [("pattern", r"^[A-Z]{2}$")],
-    "home_zip": [("pattern", r"^[0-9]{5}(-[0-9]{4})?$")],
+    "email": [("required", None), ("pattern", r"^[^@\s]+@[^@\s]+\.[^@\s]+\z")],
+    "home_state": [("pattern", r"^[A-Z]{2}\z")],
+    "home_zip": [("pattern", r"^[0-9]{5}(-[0-9]{4})?\z")],
     "home_addr": [("max_length", 255)],
 }
 

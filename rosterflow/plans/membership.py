@@ -202,6 +202,13 @@ FROM barg_rows b LEFT JOIN member_statuses m ON b.empid = m.clockid
 WHERE b.file = (SELECT max(file) FROM barg_rows)
 """
 
+HISTORY_BACKFILL_SQL = f"""
+SELECT CASE WHEN regexp_matches(b.file, '^[0-9]{{2}}(0[1-9]|1[0-2])')
+         THEN make_date(2000 + CAST(substr(b.file, 1, 2) AS INT), CAST(substr(b.file, 3, 2) AS INT), 1) END AS date,
+  b.empid, b.unionlocal, m.id, m.statusname, {_CLASS.replace('statusname', 'm.statusname')} AS member_status
+FROM barg_rows b LEFT JOIN member_statuses m ON b.empid = m.clockid
+"""
+
 MEMBERSHIP_BY_LOCAL_SQL = f"""
 WITH j AS (
   SELECT b.unionlocal, b.empid, {_CLASS.replace('statusname', 'm.statusname')} AS cls

@@ -232,6 +232,27 @@ SELECT 'local', unionlocal FROM
   (SELECT unionlocal FROM u WHERE file = (SELECT v FROM c) EXCEPT SELECT unionlocal FROM u WHERE file <> (SELECT v FROM c))
 """
 
+NEW_FIELD_LISTS_SQL = f"""
+WITH v AS ({NEW_FIELD_VALUES_SQL})
+SELECT f.field, list_sort(list_filter(list(v.value), lambda x: x IS NOT NULL)) AS "values"
+FROM (VALUES ('work_location'), ('local')) f(field) LEFT JOIN v ON v.field = f.field
+GROUP BY f.field
+"""
+
+ROW_VALIDATION_SQL = """
+WITH cur AS (SELECT * FROM barg_rows WHERE file = (SELECT max(file) FROM barg_rows)),
+r AS (
+  SELECT empid, list_filter([
+    CASE WHEN empid IS NULL OR regexp_matches(empid, '^[\\s\\p{Z}]*$') THEN 'empid_missing' END,
+    CASE WHEN workstate_acronym IS NULL THEN 'work_state_unknown' END,
+    CASE WHEN workstreet IS NULL OR workcity IS NULL THEN 'work_address_missing' END,
+    CASE WHEN homezip IS NULL OR NOT regexp_matches(homezip, '^[0-9]+(\\.0)?$') THEN 'zip_invalid' END,
+    CASE WHEN row_number() OVER (PARTITION BY cur ORDER BY empid) > 1 THEN 'duplicate_row' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM cur)
+SELECT empid, reasons, count(*) AS "rows" FROM r WHERE len(reasons) > 0 GROUP BY empid, reasons
+"""
+
 ZIP_VALUES_SQL = """
 SELECT homezip,
   CASE WHEN regexp_matches(homezip, '^[0-9]+(\\.0)?$') THEN

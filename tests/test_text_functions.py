@@ -109,3 +109,15 @@ def test_no_python_in_scalar_plans(spark):
     )
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("value", ["12345\n", "12345.0\n", "1\r\n"])
+def test_numbers_with_a_trailing_line_end_are_rejected(spark, value):
+    # A value must be a number up to its very end, line terminators included.
+    assert one(spark, text.is_whole_number, value) is False
+    assert one(spark, text.pad_zip, value) is None
+
+
+def test_wall_clock_with_a_trailing_line_end_is_not_parsed(spark):
+    assert one(spark, dates.parse_wall_clock, "2021-03-04 05:06:07\n") is None
+    assert one(spark, dates.parse_wall_clock, "2021-03-04 05:06:07") == dt.datetime(2021, 3, 4, 5, 6, 7)
