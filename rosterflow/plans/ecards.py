@@ -241,16 +241,26 @@ def notifications(states: DataFrame, valid: DataFrame) -> DataFrame:
     )
 
 
+def run_output(flags: DataFrame, district_digests: DataFrame) -> DataFrame:
+    """The published output of a run: one JSON document per district with its
+    send flag, card count, subject and digest body (NULL without cards)."""
+    joined = flags.join(district_digests.select("district", "session_ids", "body"), "district", "left")
+    return joined.select("district", F.to_json(
+        F.struct("status", "card_count", "subject", "session_ids", "body"), {"ignoreNullFields": "false"}
+    ).alias("output"))
+
+
 def run_ecards(landed: DataFrame, ledger: DataFrame, states: DataFrame, folder: str, base_url: str) -> dict[str, str]:
     """The whole e-card run; returns the paths it wrote.
 
     Order: quarantine rejects, store documents, write the cards with URLs, the
-    digests and the flags, and last the new ledger version with the
-    processed sessions, so a failure before the ledger repeats the run."""
+    digests, the flags and the published run output, and last the new ledger
+    version with the processed sessions, so a failure before the ledger
+    repeats the run."""
     spark = landed.sparkSession
     valid, rejects = split_cards(new_cards(landed, ledger), states)
     paths = {k: f"{folder}/{k}" for k in ["cards", "rejects", "documents", "cards_with_urls", "digests",
-                                          "notifications", "response_ledger"]}
+                                          "notifications", "run_output", "response_ledger"]}
     valid.write.parquet(paths["cards"])
     rejects.write.parquet(paths["rejects"])
     cards = spark.read.parquet(paths["cards"])
@@ -259,6 +269,8 @@ def run_ecards(landed: DataFrame, ledger: DataFrame, states: DataFrame, folder:
     with_urls = spark.read.parquet(paths["cards_with_urls"])
     digests(with_urls).write.parquet(paths["digests"])
     notifications(states, cards).write.parquet(paths["notifications"])
+    run_output(spark.read.parquet(paths["notifications"]), spark.read.parquet(paths["digests"])).write.parquet(
+        paths["run_output"])
     processed = cards.select("session_id", "date_submitted", F.current_timestamp().cast("timestamp_ntz").alias("processed_at"),
                              F.lit(FLOW).alias("flow"))
     ledger.unionByName(processed).write.parquet(paths["response_ledger"])
@@ -273,7 +285,9 @@ def _valid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ecard_form_statuses(spark: SparkSession, root: str) -> DataFrame:
-    return form_statuses(_valid(spark, root))
+    """Run the e-card job (rejects quarantined, ledger appended) and return
+    the form statuses of the stored cards."""
+    return form_statuses(spark.read.parquet(_run(spark, root)["cards"]))
 
 
 def ecard_document_names(spark: SparkSession, root: str) -> DataFrame:

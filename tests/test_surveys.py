@@ -252,3 +252,26 @@ def test_late_responses(spark, folder):
             g[1] = max(g[1], math.floor(delay.total_seconds() / 86400))
     want = sorted([(k[0], k[1], v[0], v[1]) for k, v in groups.items()], key=repr)
     assert spark_rows(responses.late_response_report(spark, root)) == want
+
+
+def test_ecard_run_quarantines_appends_ledger_and_publishes(spark, sf01, tmp_path):
+    t = Tables(spark, sf01)
+    folder = str(tmp_path / "ecards")
+    paths = ecards.run_ecards(t.survey_responses, t.response_ledger, t.state_districts, folder, f"file://{folder}/documents")
+    exp = ecard_expected(sf01)
+    cards = spark.read.parquet(paths["cards"])
+    assert sorted(r["session_id"] for r in cards.collect()) == sorted(exp)
+    rejects = spark.read.parquet(paths["rejects"]).collect()
+    assert rejects and all(r["reason"] for r in rejects)
+    assert not {r["session_id"] for r in rejects} & set(exp)
+    ledger = spark.read.parquet(paths["response_ledger"])
+    added = ledger.filter("flow = 'ecard'").join(t.response_ledger.filter("flow = 'ecard'"), "session_id", "left_anti")
+    assert sorted(r["session_id"] for r in added.collect()) == sorted(exp)
+    output = {r["district"]: json.loads(r["output"]) for r in spark.read.parquet(paths["run_output"]).collect()}
+    assert set(output) == set(load(sf01, "state_districts").district)
+    for district, o in output.items():
+        assert o["status"] == (o["card_count"] > 0)
+        assert (o["body"] is None) == (o["card_count"] == 0)
+    # A second run over the new ledger finds no new cards.
+    again = ecards.split_cards(ecards.new_cards(t.survey_responses, ledger), t.state_districts)[0]
+    assert again.count() == 0
