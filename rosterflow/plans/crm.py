@@ -422,8 +422,43 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
     return out, roster
 
 
+def sync_home_addresses(spark: SparkSession, root: str, folder: str,
+                        send: Callable[[str, str, str, str], tuple[int, str]]) -> DataFrame:
+    """Send the period's home address changes to the CRM and record the ids it
+    assigns to inserts.
+
+    Writes under ``folder``: ``rejects`` (rows that cannot be sent, with their
+    reasons), ``changes``, ``outbox``, ``outcomes`` and ``address_crosswalk``,
+    the crosswalk with the ids of accepted inserts appended. The reply's
+    ``id`` is the assigned address id. Returns the change set."""
+    t = Tables(spark, root)
+    roster = t.barg_rows
+    people.address_rejects(people.address_diff(roster)).write.mode("errorifexists").parquet(f"{folder}/rejects")
+    people.address_changes(roster, t.address_crosswalk).write.mode("errorifexists").parquet(f"{folder}/changes")
+    changes = spark.read.parquet(f"{folder}/changes")
+    run_id = folder.rstrip("/").rsplit("/", 1)[-1]
+    build_outbox({"address_changes": changes}, roster, run_id).write.mode("errorifexists").parquet(f"{folder}/outbox")
+    deliver(spark.read.parquet(f"{folder}/outbox"), send).write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    replies = reply_fields(spark.read.parquet(f"{folder}/outcomes"), {"address_id": "$.id"})
+    people.record_inserted_ids(t.address_crosswalk, people.inserted_address_ids(changes, replies)).write.mode(
+        "errorifexists").parquet(f"{folder}/address_crosswalk")
+    return changes
+
+
 # Entry points over a tables folder.
 
+def end_site_links(spark: SparkSession, root: str) -> DataFrame:
+    """Person-to-site links that ended since the previous snapshot, written
+    with their outbox rows, which mark each link inactive in the CRM."""
+    t = Tables(spark, root)
+    folder = run_folder(spark, "end_site_links")
+    edges.edges_removed(t.barg_rows, t.work_sites).write.mode("errorifexists").parquet(f"{folder}/edges_removed")
+    removed = spark.read.parquet(f"{folder}/edges_removed")
+    build_outbox({"edges_removed": removed}, t.barg_rows, folder.rsplit("/", 1)[-1]).write.mode(
+        "errorifexists").parquet(f"{folder}/outbox")
+    return removed
+
+
 def _signup_exports(spark: SparkSession, root: str, seen: bool = False) -> DataFrame:
     t = Tables(spark, root)
     rows = signup.new_signups(t.survey_responses, t.response_ledger, seen=seen)
