@@ -8,11 +8,16 @@ from pyspark.sql import SparkSession
 
 # Settings a job of this package expects; a cluster launcher may pass them with
 # ``--conf``. AQE re-plans joins with runtime sizes (broadcasting small sides,
-# splitting skewed partitions) and coalesces small shuffle partitions.
+# splitting skewed partitions) and coalesces small shuffle partitions toward
+# the advisory size, so ``spark.sql.shuffle.partitions`` only needs to be an
+# upper bound (about input bytes / 256 MB on large tables). Scan splits of
+# 256 MB keep the number of tasks per terabyte near 4,000.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
