@@ -327,3 +327,59 @@ def ecard_district_digests(spark: SparkSession, root: str) -> DataFrame:
 
 def ecard_notifications(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_run(spark, root)["notifications"])
+
+
+# The valid new e-card sessions and their statuses stated as SQL over the same
+# tables (DuckDB dialect), used to check the DataFrame plans.
+_ANSWER = "json_extract_string(j, '$.survey_data.\"{q}\"{sub}.answer')"
+
+
+def _sql_answer(spec: str) -> str:
+    q, _, sub = spec.partition("/")
+    return _ANSWER.format(q=q, sub=f'.subquestions."{sub}"' if sub else "")
+
+
+def _sql_status(form: str, consent: str) -> str:
+    word = STATUS_WORD[form]
+    text = f"regexp_replace({consent}, '<[^>]+>', '', 'g')"
+    return (f"CASE WHEN {consent} IS NULL THEN NULL WHEN {text} = '{DECLINE_TEXT[form]}' "
+            f"THEN '{word} DECLINED' ELSE '{word} ACCEPTED' END")
+
+
+VALID_CARDS_SQL = f"""
+WITH seen AS (
+  SELECT DISTINCT session_id FROM response_ledger
+  WHERE flow = 'ecard' AND session_id IS NOT NULL AND regexp_matches(session_id, '[^\\s]')),
+r AS (
+  SELECT survey_title AS contract, CAST(json_extract(response_json, '$.id') AS BIGINT) AS rid,
+         json_extract_string(response_json, '$.session_id') AS session_id, response_json AS j
+  FROM survey_responses
+  WHERE survey_id IN ({", ".join(str(s) for s in ECARD_SURVEYS)})
+    AND json_extract_string(response_json, '$.status') = 'Complete'),
+fresh AS (
+  SELECT * FROM r WHERE session_id IS NOT NULL AND rid IS NOT NULL
+    AND session_id NOT IN (SELECT session_id FROM seen)
+  QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY rid) = 1),
+cards AS (
+  SELECT session_id, contract,
+    {_sql_answer("4/5")} AS first_name, {_sql_answer("4/6")} AS last_name, {_sql_answer("4/148")} AS emp_id,
+    coalesce(CASE WHEN contract = '{EAST_CONTRACT}' THEN {_sql_answer("4/168")} END,
+             {_sql_answer("4/170")}, {_sql_answer("4/80")}) AS local,
+    {_sql_answer("4/156")} AS work_state,
+    {_sql_answer("101")} AS member_consent, {_sql_answer("167")} AS dues_consent, {_sql_answer("162")} AS cope_consent
+  FROM fresh)
+SELECT c.session_id, c.contract, c.first_name, c.last_name, c.emp_id, c.local, c.work_state, d.district,
+  {_sql_status("MEMBER", "c.member_consent")} AS member_status,
+  {_sql_status("DUES", "c.dues_consent")} AS dues_status,
+  {_sql_status("COPE", "c.cope_consent")} AS cope_status
+FROM cards c JOIN state_districts d ON c.work_state = d.state
+WHERE c.member_consent IS NOT NULL AND c.dues_consent IS NOT NULL AND c.cope_consent IS NOT NULL
+"""
+
+NOTIFICATIONS_SQL = f"""
+WITH v AS ({VALID_CARDS_SQL}),
+n AS (SELECT district, count(*) AS card_count FROM v GROUP BY district)
+SELECT d.district, coalesce(n.card_count, 0) > 0 AS status, coalesce(n.card_count, 0) AS card_count,
+  CASE WHEN coalesce(n.card_count, 0) > 0 THEN 'New e-cards for ' || d.district END AS subject
+FROM (SELECT DISTINCT district FROM state_districts) d LEFT JOIN n ON n.district = d.district
+"""

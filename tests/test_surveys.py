@@ -84,7 +84,11 @@ def spark_rows(df):
     (lambda t: responses.scan_responses(t.survey_responses), responses.RESPONSE_SCAN_SQL),
     (lambda t: responses.reconcile(t.survey_responses, t.response_ledger), responses.RECONCILE_SQL),
     (lambda t: responses.compact_ledger(t.response_ledger), responses.LEDGER_COMPACTION_SQL),
-], ids=["scan", "reconcile", "compaction"])
+    (lambda t: ecards.form_statuses(ecards.split_cards(ecards.new_cards(t.survey_responses, t.response_ledger),
+                                                       t.state_districts)[0]), ecards.VALID_CARDS_SQL),
+    (lambda t: ecards.notifications(t.state_districts, ecards.split_cards(
+        ecards.new_cards(t.survey_responses, t.response_ledger), t.state_districts)[0]), ecards.NOTIFICATIONS_SQL),
+], ids=["scan", "reconcile", "compaction", "ecard_statuses", "ecard_flags"])
 def test_matches_sql(spark, folder, build, sql):
     root = os.path.join(data_root(), folder)
     assert rows_of(build(Tables(spark, root))) == duck_rows(duck(root), sql)
