@@ -157,3 +157,34 @@ SELECT session_id, flow, date_submitted, processed_at FROM (
   FROM response_ledger WHERE session_id IS NOT NULL AND trim(session_id, ' \t\n\r') <> '')
 WHERE rn = 1
 """
+
+LATE_RESPONSES_SQL = f"""
+WITH d AS (
+  SELECT survey_id, CAST(json_extract(response_json, '$.id') AS BIGINT) AS rid, min(fetched_at) AS arrival,
+         arg_min(json_extract_string(response_json, '$.date_submitted'), fetched_at) AS ds
+  FROM survey_responses GROUP BY 1, 2),
+l AS (
+  SELECT survey_id, arrival,
+         date_diff('microsecond', CASE WHEN regexp_matches(ds, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+                                   THEN try_strptime(ds, '%Y-%m-%d %H:%M:%S') END, arrival) AS us
+  FROM d WHERE rid IS NOT NULL)
+SELECT survey_id, CAST(date_trunc('week', arrival) AS DATE) AS arrival_week, count(*) AS late_responses,
+       CAST(max(floor(us / 86400000000)) AS BIGINT) AS max_delay_days
+FROM l WHERE us >= {LATE_AFTER_DAYS} * 86400000000 GROUP BY 1, 2
+"""
+
+CONSENT_TEXTS_SQL = "WITH d AS (\n" + f"""
+  SELECT survey_id, CAST(json_extract(response_json, '$.id') AS BIGINT) AS response_id,
+         arg_min(response_json, fetched_at) AS j
+  FROM survey_responses WHERE survey_id IN ({", ".join(str(s) for s in ECARD_SURVEYS)}) GROUP BY 1, 2),
+a AS (
+""" + "\n  UNION ALL\n".join(
+    f"  SELECT survey_id, response_id, '{q}' AS question, "
+    f"json_extract_string(j, '$.survey_data.\"{q}\".answer') AS raw FROM d WHERE response_id IS NOT NULL"
+    for q in CONSENT_QUESTIONS
+) + """),
+s AS (SELECT *, regexp_replace(raw, '<[^>]+>', '', 'g') AS stripped FROM a WHERE raw IS NOT NULL)
+SELECT survey_id, response_id, question, raw, stripped,
+  replace(replace(replace(replace(replace(stripped, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;') AS escaped
+FROM s
+"""

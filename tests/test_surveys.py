@@ -88,7 +88,9 @@ def spark_rows(df):
                                                        t.state_districts)[0]), ecards.VALID_CARDS_SQL),
     (lambda t: ecards.notifications(t.state_districts, ecards.split_cards(
         ecards.new_cards(t.survey_responses, t.response_ledger), t.state_districts)[0]), ecards.NOTIFICATIONS_SQL),
-], ids=["scan", "reconcile", "compaction", "ecard_statuses", "ecard_flags"])
+    (lambda t: responses.late_responses(t.survey_responses), responses.LATE_RESPONSES_SQL),
+    (lambda t: responses.consent_texts(t.survey_responses), responses.CONSENT_TEXTS_SQL),
+], ids=["scan", "reconcile", "compaction", "ecard_statuses", "ecard_flags", "late", "consent"])
 def test_matches_sql(spark, folder, build, sql):
     root = os.path.join(data_root(), folder)
     assert rows_of(build(Tables(spark, root))) == duck_rows(duck(root), sql)
