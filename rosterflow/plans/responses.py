@@ -188,3 +188,22 @@ SELECT survey_id, response_id, question, raw, stripped,
   replace(replace(replace(replace(replace(stripped, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;') AS escaped
 FROM s
 """
+
+FLATTEN_ANSWERS_SQL = """
+WITH d AS (
+  SELECT survey_id, CAST(json_extract(response_json, '$.id') AS BIGINT) AS response_id,
+         arg_min(response_json, fetched_at) AS j
+  FROM survey_responses GROUP BY 1, 2),
+q AS (SELECT survey_id, response_id, j, unnest(json_keys(j, '$.survey_data')) AS question
+      FROM d WHERE response_id IS NOT NULL),
+top AS (SELECT survey_id, response_id, question, CAST(NULL AS VARCHAR) AS sub,
+               json_extract_string(j, '$.survey_data."' || question || '".answer') AS answer FROM q),
+s AS (SELECT survey_id, response_id, question, j,
+             unnest(json_keys(j, '$.survey_data."' || question || '".subquestions')) AS sub FROM q),
+subs AS (SELECT survey_id, response_id, question, sub,
+                json_extract_string(j, '$.survey_data."' || question || '".subquestions."' || sub || '".answer') AS answer
+         FROM s)
+SELECT * FROM top WHERE answer IS NOT NULL
+UNION ALL
+SELECT * FROM subs WHERE answer IS NOT NULL
+"""

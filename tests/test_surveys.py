@@ -90,7 +90,8 @@ def spark_rows(df):
         ecards.new_cards(t.survey_responses, t.response_ledger), t.state_districts)[0]), ecards.NOTIFICATIONS_SQL),
     (lambda t: responses.late_responses(t.survey_responses), responses.LATE_RESPONSES_SQL),
     (lambda t: responses.consent_texts(t.survey_responses), responses.CONSENT_TEXTS_SQL),
-], ids=["scan", "reconcile", "compaction", "ecard_statuses", "ecard_flags", "late", "consent"])
+    (lambda t: responses.flatten_answers(t.survey_responses), responses.FLATTEN_ANSWERS_SQL),
+], ids=["scan", "reconcile", "compaction", "ecard_statuses", "ecard_flags", "late", "consent", "flatten"])
 def test_matches_sql(spark, folder, build, sql):
     root = os.path.join(data_root(), folder)
     assert rows_of(build(Tables(spark, root))) == duck_rows(duck(root), sql)
