@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.rows import doc_of, located
+from rosterflow.llm.rows import doc_of, located, stored
 from rosterflow.llm.words import Words, read_words
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import read_table
@@ -220,8 +220,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD,
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that contain an item of the benchmark."""
-    whole = located(docs)
-    return whole.join(find_leaks(docs, items).select("place"), "place", "left_anti").select("row.*")
+    docs = stored(docs)
+    return located(docs).join(find_leaks(docs, items).select("place"), "place", "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.rows import FIRST, doc_of, keep_places, located
+from rosterflow.llm.rows import FIRST, doc_of, keep_places, located, stored
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import read_table
 
@@ -70,13 +70,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, by a new index."""
-    index = DigestIndex(docs.sparkSession, f"{run_folder(docs.sparkSession, 'digest-index')}")
+    docs = stored(docs)
+    index = DigestIndex(docs.sparkSession, run_folder(docs.sparkSession, "digest-index"))
     return keep_places(located(docs, null_as=FIRST), deduplicate(docs, index).where("kept").select("place"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies of which, over the table ``documents``."""
-    index = DigestIndex(spark, f"{run_folder(spark, 'digest-index')}")
+    index = DigestIndex(spark, run_folder(spark, "digest-index"))
     return deduplicate(read_table(spark, tables_dir, "documents"), index).drop("place")
 
 

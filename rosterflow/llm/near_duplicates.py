@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm.components import connected_groups
-from rosterflow.llm.rows import doc_of, keep_places, located
+from rosterflow.llm.rows import doc_of, keep_places, located, possibly_in, stored
 from rosterflow.llm.words import Words, mix, read_words
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import read_table
@@ -59,18 +59,20 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     signature[full, k] = np.minimum.reduceat(hashes * factor, starts) >> np.uint64(32)
                 for k in (0, 1):
                     key[full, k] = np.add.reduceat(mix(hashes, 20 + k), starts).view(np.int64)
-            packed = pa.FixedSizeBinaryArray.from_buffers(
-                pa.binary(4 * len(_FACTORS)), len(sizes), [None, pa.py_buffer(signature.tobytes())])
+            low = signature.astype(np.uint8)
+            packed = [pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(x.itemsize * len(_FACTORS)), len(sizes), [None, pa.py_buffer(x.tobytes())]).cast(pa.binary()) for x in (signature, low)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("place").slice(words.rows.start, len(sizes)), pa.array(sizes.astype(np.int64)),
-                 pa.array(key[:, 0]), pa.array(key[:, 1]), packed.cast(pa.binary())],
-                ["place", "n_shingles", "key_a", "key_b", "signature"])
+                 pa.array(key[:, 0]), pa.array(key[:, 1]), *packed],
+                ["place", "n_shingles", "key_a", "key_b", "signature", "sketch"])
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Size, key and MinHash signature of each document's set of shingles, for ``located`` documents."""
+    """Size, key and MinHash signature of each document's set of shingles, for ``located``
+    documents; ``sketch`` has the last byte of each value of the signature."""
     return docs.select("place", "text").mapInArrow(
-        _signatures, f"place {PLACE}, n_shingles BIGINT, key_a BIGINT, key_b BIGINT, signature BINARY")
+        _signatures, f"place {PLACE}, n_shingles BIGINT, key_a BIGINT, key_b BIGINT, signature BINARY, sketch BINARY")
 
 
 def _leaf_depth(label: np.ndarray, tree: np.ndarray, region: int) -> np.ndarray:
@@ -94,8 +96,8 @@ def _forest_neighbours(floor: float):
 
     Rows come sorted by tree and label. In each leaf, every row meets the next
     few. In regions that are too large for a leaf, each row also meets the one
-    most like it among those that follow, and the most typical row is reported
-    as a possible hub (``b`` is null)."""
+    most like it among those that follow, and is reported once more (``b`` is
+    null), with how typical it is, so that the region can get a hub."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -106,10 +108,8 @@ def _forest_neighbours(floor: float):
                 continue
             kept = batch.slice(max(0, len(batch) - WINDOW))
             tree = batch.column("tree").to_numpy(zero_copy_only=False)
-            whole = np.frombuffer(b"".join(batch.column("signature").to_pylist()), ">u4").reshape(len(batch), -1)
-            whole = whole.astype(np.uint32)
-            label = np.take_along_axis(whole, tree[:, None] * DEPTH + np.arange(DEPTH), 1)
-            low = whole.astype(np.uint8)
+            label = np.frombuffer(b"".join(batch.column("label").to_pylist()), ">u4").reshape(-1, DEPTH).astype(np.uint32)
+            low = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint8).reshape(len(batch), -1)
             leaf = _leaf_depth(label, tree, REGION)
             left, right, alike = [], [], []
             for step in range(1, min(REGION, len(batch))):
@@ -132,31 +132,27 @@ def _forest_neighbours(floor: float):
                 best[i[better]], partner[i[better]] = share[better], large[i[better]] + step
             close = best >= floor
             left.append(large[close]), right.append(partner[close]), alike.append(best[close])
-            hubs, typical = [], []
+            typical = np.zeros(len(batch))
             for a, b in zip(starts[:-1], starts[1:], strict=True):
                 if b - a > REGION:
-                    rows = low[a:b]
-                    usual = np.array([np.bincount(column, minlength=256).argmax() for column in rows.T], np.uint8)
-                    agree = (rows == usual).mean(1)
-                    hubs.append(a + int(agree.argmax())), typical.append(float(agree.max()))
-            a = np.concatenate([*left, np.array(hubs, np.int64)]).astype(np.int64)
-            b = np.concatenate([*right, np.full(len(hubs), -1)]).astype(np.int64)
+                    usual = np.array([np.bincount(column, minlength=256).argmax() for column in low[a:b].T], np.uint8)
+                    typical[a:b] = (low[a:b] == usual).mean(1)
+            a = np.concatenate([*left, large]).astype(np.int64)
+            b = np.concatenate([*right, np.full(len(large), -1)]).astype(np.int64)
             place = batch.column("place")
             yield pa.RecordBatch.from_arrays(
                 [place.take(pa.array(a)), place.take(pa.array(b, mask=b < 0)), pa.array(tree[a]),
-                 pa.array(label[a, 0].astype(np.int64)), pa.array(np.concatenate([*alike, np.array(typical)]).astype(float)),
-                 batch.column("signature").take(pa.array(a, mask=b >= 0))],
-                ["a", "b", "tree", "region", "alike", "signature"])
+                 pa.array(label[a, 0].astype(np.int64)), pa.array(np.concatenate([*alike, typical[large]]).astype(float)),
+                 batch.column("sketch").take(pa.array(a, mask=b >= 0))],
+                ["a", "b", "tree", "region", "alike", "sketch"])
 
     return scan
 
 
 def _same_share(a: str, b: str) -> F.Column:
-    """Share of equal values of two signatures of ``TREES * DEPTH`` values of four bytes."""
-    values = TREES * DEPTH
+    """Share of equal bytes of two sketches."""
     return F.expr(
-        f"aggregate(sequence(0, {values - 1}), 0, (n, k) -> n + if(substring({a}, 4 * k + 1, 4) = "
-        f"substring({b}, 4 * k + 1, 4), 1, 0)) / {values}")
+        f"aggregate(sequence(1, {TREES * DEPTH}), 0, (n, k) -> n + if(substring({a}, k, 1) = substring({b}, k, 1), 1, 0)) / {TREES * DEPTH}")
 
 
 def candidates(sets: DataFrame, folder: str, similarity: float) -> DataFrame:
@@ -169,21 +165,18 @@ def candidates(sets: DataFrame, folder: str, similarity: float) -> DataFrame:
     less."""
     spark = sets.sparkSession
     floor = similarity - 3 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-    trees = sets.select("place", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     label = F.col("signature").substr(F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
+    trees = sets.select("place", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        "place", "sketch", "tree", label.alias("label"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    near = trees.withColumn("label", label).repartitionByRange(parts, "tree", "label").sortWithinPartitions(
-        "tree", "label").select("place", "signature", "tree").mapInArrow(
-        _forest_neighbours(floor),
-        f"a {PLACE}, b {PLACE}, tree INT, region BIGINT, alike DOUBLE, signature BINARY")
+    near = trees.repartitionByRange(parts, "tree", "label").sortWithinPartitions("tree", "label").mapInArrow(
+        _forest_neighbours(floor), f"a {PLACE}, b {PLACE}, tree INT, region BIGINT, alike DOUBLE, sketch BINARY")
     near.write.parquet(f"{folder}/neighbours")
     near = spark.read.schema(near.schema).parquet(f"{folder}/neighbours")
-    hubs = near.where("b IS NULL").groupBy("tree", "region").agg(
-        F.max(F.struct("alike", "a", "signature")).alias("hub"))
-    region = F.conv(F.hex(F.col("label").substr(1, 4)), 16, 10).cast("long")
-    members = trees.withColumn("label", label).withColumn("region", region).select("place", "signature", "tree", "region")
-    to_hub = members.join(hubs, ["tree", "region"]).where(_same_share("signature", "hub.signature") >= floor).select(
-        F.col("place").alias("a"), F.col("hub.a").alias("b"))
+    members = near.where("b IS NULL").select("a", "tree", "region", "alike", "sketch")
+    hubs = members.groupBy("tree", "region").agg(F.max(F.struct("alike", "a", "sketch")).alias("hub"))
+    to_hub = members.join(hubs, ["tree", "region"]).where(_same_share("sketch", "hub.sketch") >= floor).select(
+        "a", F.col("hub.a").alias("b"))
     pairs = near.where("b IS NOT NULL").select("a", "b").unionByName(to_hub).where("a != b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -231,7 +224,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     found.write.parquet(f"{folder}/signatures")
     found = spark.read.schema(found.schema).parquet(f"{folder}/signatures")
     sets = found.where("n_shingles > 0").groupBy("key_a", "key_b").agg(
-        F.min(F.struct("place", "signature")).alias("least")).select("key_a", "key_b", "least.*")
+        F.min(F.struct("place", "signature", "sketch")).alias("least")).select("key_a", "key_b", "least.*")
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
 
@@ -239,7 +232,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
     ends = pairs.select(F.col("a").alias("place")).unionByName(pairs.select(F.col("b").alias("place"))).distinct()
-    full = docs.select("place", "text").join(ends, "place", "left_semi").mapInArrow(
+    full = possibly_in(docs.select("place", "text"), ends, "place").join(ends, "place").mapInArrow(
         _shingle_sets, f"place {PLACE}, shingles ARRAY<BIGINT>")
     full.write.parquet(f"{folder}/shingles")
     full = spark.read.schema(full.schema).parquet(f"{folder}/shingles")
@@ -260,11 +253,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``docs`` with one row, that of the smallest document id, for each group of near-duplicates."""
+    docs = stored(docs)
     return keep_places(located(docs), near_duplicates(docs, percent).where("kept").select("place"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of near-duplicates of every document in the table ``documents``, at 85 % of shared shingles."""
     docs = read_table(spark, tables_dir, "documents")
-    return near_duplicates(docs, 85).select(F.col("place.doc").alias("doc"), "*").select(
+    return near_duplicates(docs, 85).select(
         doc_of("place").alias("doc_id"), "n_shingles", "component_id", "kept")

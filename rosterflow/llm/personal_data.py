@@ -25,7 +25,7 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 # A word and, after spaces, one that has a digit or an at sign: a pattern and a possible identifier.
 MENTION = r"(?<!\S)\S++\x20++(?=[^\s0-9@]*+[0-9@])\S++"
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 # A pattern needs so many different known identifiers, and reports where it is trusted so far.
 SUPPORT, TRUSTED = 5, 0.8

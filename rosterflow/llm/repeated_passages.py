@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from rosterflow.llm.rows import doc_of, located
 from rosterflow.llm.words import Words, mix, read_words
-from rosterflow.session import run_folder
 from rosterflow.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -121,12 +120,14 @@ def repeat_sketch(texts: DataFrame, cell_bits: int = CELL_BITS) -> np.ndarray:
 
 
 def _suspects(shared, cell_bits: int):
-    """Windows that the sketch calls repeated.
+    """Runs of windows that the sketch calls repeated.
 
-    Of equal windows in the texts at hand only the first goes on to be compared
-    with the rest of the corpus (``key_a``, ``key_b``); the others are known to
-    be repeats already (null keys). A passage that is everywhere thus brings
-    one row for each slice of the corpus, not one for each document."""
+    A run is of successive windows with one anchor; ``keys`` has a hash of each,
+    and equal windows have equal anchors. Of equal windows in the texts at hand
+    only the first goes on to be compared with the rest of the corpus; the
+    others are known to be repeats already (null ``keys``). A passage that is
+    everywhere thus brings one row for each slice of the corpus, not one for
+    each document."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
@@ -140,22 +141,27 @@ def _suspects(shared, cell_bits: int):
                 seen = np.ones(len(anchors), bool)
                 for cell in _cells(anchors, cell_bits):
                     seen &= (bits[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8)) & 1 == 1
-                starts = starts[seen]
+                starts, anchors = starts[seen], anchors[seen]
                 if not len(starts):
                     continue
-                keys = []
-                for seed in (1, 2):
-                    hashes, begin = words.sequences(WINDOW_WORDS, seed)
-                    keys.append(hashes[np.searchsorted(begin, starts)].view(np.int64))
+                hashes, begin = words.sequences(WINDOW_WORDS)
+                keys = hashes[np.searchsorted(begin, starts)]
                 text = words.text_of_word()[starts]
-                order = np.lexsort((starts, rank[words.rows][text], keys[1], keys[0]))
-                a, b, text, starts = keys[0][order], keys[1][order], text[order], starts[order]
-                again = np.zeros(len(a), bool)
-                again[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+                order = np.lexsort((starts, rank[words.rows][text], keys, anchors))
+                known = np.zeros(len(keys), bool)
+                known[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (anchors[order[1:]] == anchors[order[:-1]])
+                new = np.ones(len(keys), bool)
+                new[1:] = (
+                    (starts[1:] != starts[:-1] + 1) | (text[1:] != text[:-1]) | (known[1:] != known[:-1])
+                    | (anchors[1:] != anchors[:-1]))
+                first = np.flatnonzero(new)
+                text, start = text[first], starts[first]
+                bounds = np.append(first, len(keys)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [place.take(pa.array(text + words.rows.start)), pa.array((starts - words.first[text]).astype(np.int32)),
-                     pa.array(a, mask=again), pa.array(b, mask=again)],
-                    ["place", "start", "key_a", "key_b"])
+                    [place.take(pa.array(text + words.rows.start)), pa.array((start - words.first[text]).astype(np.int32)),
+                     pa.array(np.diff(bounds)), pa.array(anchors[first].view(np.int64)),
+                     pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)), mask=pa.array(known[first]))],
+                    ["place", "start", "length", "anchor", "keys"])
 
     return scan
 
@@ -205,16 +211,17 @@ def remove_repeated_passages(docs: DataFrame, cell_bits: int = CELL_BITS) -> Dat
     ``cell_bits`` sizes the sketch. A corpus that outgrows it has more windows
     compared exactly; the result is the same."""
     spark = docs.sparkSession
-    folder = run_folder(spark, "repeated-passages")
     docs = located(docs).select("place", "text")
     shared = spark.sparkContext.broadcast(repeat_sketch(docs, cell_bits))
-    found = docs.mapInArrow(_suspects(shared, cell_bits), f"place {PLACE}, start INT, key_a BIGINT, key_b BIGINT")
-    found.write.parquet(f"{folder}/suspects")
-    found = spark.read.schema(found.schema).parquet(f"{folder}/suspects")
-    same = Window.partitionBy("key_a", "key_b").orderBy("place", "start")
-    later = found.where("key_a IS NOT NULL").withColumn("nth", F.row_number().over(same)).where("nth > 1")
-    marks = later.select("place", "start").unionByName(found.where("key_a IS NULL").select("place", "start"))
-    marks = marks.groupBy("place").agg(F.collect_list("start").alias("starts"))
+    found = docs.mapInArrow(
+        _suspects(shared, cell_bits), f"place {PLACE}, start INT, length INT, anchor BIGINT, keys ARRAY<BIGINT>")
+    runs = found.where("keys IS NOT NULL").select("anchor", "place", "start", "keys").repartition("anchor")
+    windows = runs.select("anchor", "place", "start", F.posexplode("keys").alias("nth", "key"))
+    same = Window.partitionBy("anchor", "key").orderBy("place", F.col("start") + F.col("nth"))
+    later = windows.withColumn("turn", F.row_number().over(same)).where("turn > 1").select(
+        "place", (F.col("start") + F.col("nth")).alias("start"))
+    known = found.where("keys IS NULL").select("place", F.explode(F.expr("sequence(start, start + length - 1)")).alias("start"))
+    marks = later.unionByName(known).groupBy("place").agg(F.collect_list("start").alias("starts"))
     return docs.join(marks, "place", "left").select("place", "text", "starts").mapInArrow(
         _without_windows, f"place {PLACE}, text STRING, n_words BIGINT, n_removed BIGINT")
 
