@@ -182,6 +182,36 @@ def match_edges(removals: DataFrame, connections: DataFrame) -> DataFrame:
         "hrefs", F.coalesce(F.col("hrefs"), F.array().cast("array<string>"))).drop("__n")
 
 
+def link_ids(links: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(links with the CRM ids of person and site, rejects) for links of roster keys."""
+    return resolve_ids(links.select(
+        "*", F.concat(F.lit("custom_id_1:"), "empid").alias("person_key"),
+        F.concat(F.lit("custom_id_4:"), "site_id").alias("site_key")), directory)
+
+
+def ended_connections(links: DataFrame, directory: DataFrame, connections: DataFrame) -> DataFrame:
+    """Ended links with every CRM connection (``hrefs``) of the person to the old site, and ``status``."""
+    listed = connections.select("crm_id", F.transform("connections", lambda c: F.struct(
+        c["site_crm_id"].alias("person_id"), c["connection_id"].alias("href"))).alias("connections"))
+    return match_edges(link_ids(links, directory)[0], listed)
+
+
+def addressed_links(changes: dict[str, DataFrame], directory: DataFrame, connections: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(``changes`` whose link changes can be sent, link changes that cannot).
+
+    New links need the CRM ids of both ends, ended ones the connections to end.
+    A link to a site that this run creates waits until the directory has it."""
+    added, lost_added = link_ids(changes["edges_added"], directory) if "edges_added" in changes else (None, None)
+    removed = ended_connections(changes["edges_removed"], directory, connections)
+    lost = [removed.filter(F.size("hrefs") == 0).select("empid", "site_id", F.array("status").alias("reasons")),
+            link_ids(changes["edges_removed"], directory)[1].select("empid", "site_id", "reasons")]
+    out = {**changes, "edges_removed": removed.select("*", F.explode("hrefs").alias("connection_id"))}
+    if added is not None:
+        out["edges_added"] = added
+        lost.append(lost_added.select("empid", "site_id", "reasons"))
+    return out, union_by_name(*lost)
+
+
 OUTBOX_COLUMNS = ["outbox_id", "run_id", "step", "step_no", "version", "entity_key", "method", "payload"]
 
 
@@ -248,10 +278,10 @@ def build_outbox(changes: dict[str, DataFrame], roster: DataFrame, run_id: str)
     add("terminations", 8, F.col("empid"), "POST", F.struct(F.array(
         _tag("Member Info", "Local", F.col("status")), _tag("Member Info", "District", F.col("status")),
         _tag("Member Info", "Work Location", F.col("status"))).alias("add_tags")))
-    add("edges_removed", 9, F.concat_ws("|", F.col("empid"), F.col("site_id")), "PUT",
-        F.struct(F.lit(True).alias("inactive")))
+    add("edges_removed", 9, F.concat_ws("|", F.col("empid"), F.col("site_id"), F.col("connection_id")), "PUT",
+        F.struct(F.col("connection_id"), F.lit(True).alias("inactive")))
     add("edges_added", 10, F.concat_ws("|", F.col("empid"), F.col("site_id")), "POST",
-        F.struct(F.struct(F.col("site_id").alias("person_id")).alias("connection")))
+        F.struct(F.col("person_crm_id").alias("person"), F.struct(F.col("site_crm_id").alias("person_id")).alias("connection")))
     add("member_status_changes", 11, F.col("empid"), "POST", F.struct(
         F.array(F.concat(F.lit("custom_id_1:"), F.col("empid")), F.col("custom_id_3")).alias("identifiers"),
         F.array(_tag("Member Info", "Member Status", F.col("statusname"))).alias("add_tags")))
@@ -262,16 +292,17 @@ OUTCOME_SCHEMA = "outbox_id string, step string, entity_key string, status int,
 SUCCESS = (200, 201)
 
 
-def deliver(outbox: DataFrame, send: Callable[[str, str, str, str], tuple[int, str]], partitions: int = 8) -> DataFrame:
-    """Call ``send(step, method, key, payload)`` once per outbox row and record
-    (status, reply); 200 and 201 are success, anything else (or an exception)
+def deliver(outbox: DataFrame, send: Callable[[str, str, str, str, str], tuple[int, str]], partitions: int = 8) -> DataFrame:
+    """Call ``send(step, method, key, payload, outbox_id)`` for each outbox row and
+    record (status, reply). A task that runs again sends its rows again with the
+    same ``outbox_id``, by which the receiver knows them; 200 and 201 are success, anything else (or an exception)
     is an error row. The partition count bounds concurrent calls."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             out = []
             for oid, step, method, key, payload in zip(b["outbox_id"], b["step"], b["method"], b["entity_key"], b["payload"]):
                 try:
-                    status, reply = send(step, method, key, payload)
+                    status, reply = send(step, method, key, payload, oid)
                 except Exception as exc:
                     status, reply = None, f"{type(exc).__name__}: {exc}"
                 out.append({"outbox_id": oid, "step": step, "entity_key": key, "status": status, "reply": reply,
@@ -282,6 +313,19 @@ def deliver(outbox: DataFrame, send: Callable[[str, str, str, str], tuple[int, s
     return rows.repartition(partitions, "outbox_id").mapInPandas(run, OUTCOME_SCHEMA)
 
 
+def deliver_in_order(outbox: DataFrame, send: Callable[[str, str, str, str, str], tuple[int, str]], folder: str) -> DataFrame:
+    """Deliver a run's steps one after another, so that a site exists before people are linked to it.
+
+    The outcomes of each step are stored under ``folder`` before the next begins."""
+    spark = outbox.sparkSession
+    steps = sorted(r["step_no"] for r in outbox.select("step_no").distinct().collect())
+    for number in steps:
+        deliver(outbox.filter(F.col("step_no") == number), send).write.parquet(f"{folder}/step_no={number}")
+    if not steps:
+        return spark.createDataFrame([], OUTCOME_SCHEMA)
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(*[f"{folder}/step_no={number}" for number in steps])
+
+
 def pending(outbox: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outbox rows without a successful outcome (to send on the next attempt)."""
     done = outcomes.filter("success").select("outbox_id")
@@ -423,7 +467,7 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
 
 
 def sync_home_addresses(spark: SparkSession, root: str, folder: str,
-                        send: Callable[[str, str, str, str], tuple[int, str]]) -> DataFrame:
+                        send: Callable[[str, str, str, str, str], tuple[int, str]]) -> DataFrame:
     """Send the period's home address changes to the CRM and record the ids it
     assigns to inserts.
 
@@ -454,7 +498,9 @@ def end_site_links(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "end_site_links")
     edges.edges_removed(t.barg_rows, t.work_sites).write.mode("errorifexists").parquet(f"{folder}/edges_removed")
     removed = spark.read.parquet(f"{folder}/edges_removed")
-    build_outbox({"edges_removed": removed}, t.barg_rows, folder.rsplit("/", 1)[-1]).write.mode(
+    sendable, rejects = addressed_links({"edges_removed": removed}, t.crm_directory, t.crm_connections)
+    rejects.write.parquet(f"{folder}/rejects")
+    build_outbox(sendable, t.barg_rows, folder.rsplit("/", 1)[-1]).write.mode(
         "errorifexists").parquet(f"{folder}/outbox")
     return removed
 
@@ -494,8 +540,29 @@ def tag_vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def roster_sync_outbox(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the outbox of the current period, with per-step counts."""
-    folder = run_folder(spark, "roster_sync")
+    return store_outbox(spark, root, run_folder(spark, "roster_sync"))
+
+
+def resolve_crm_ids(spark: SparkSession, root: str) -> DataFrame:
+    """CRM ids of person and site for every link that began or ended; misses have ``reasons``."""
+    t = Tables(spark, root)
+    links = edges.edges_added(t.barg_rows, t.work_sites).unionByName(edges.edges_removed(t.barg_rows, t.work_sites))
+    resolved, rejects = link_ids(links, t.crm_directory)
+    return resolved.withColumn("reasons", F.array().cast("array<string>")).unionByName(rejects)
+
+
+def match_site_connections(spark: SparkSession, root: str) -> DataFrame:
+    """The CRM connections that each ended link stands for."""
+    t = Tables(spark, root)
+    return ended_connections(edges.edges_removed(t.barg_rows, t.work_sites), t.crm_directory, t.crm_connections)
+
+
+def store_outbox(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Write the change sets, the outbox, its counts and the links that cannot be sent under ``folder``."""
     changes, roster = change_sets(spark, root, f"{folder}/changes")
+    t = Tables(spark, root)
+    changes, rejects = addressed_links(changes, t.crm_directory, t.crm_connections)
+    rejects.write.parquet(f"{folder}/rejects")
     run_id = folder.rsplit("/", 1)[-1]
     build_outbox(changes, roster, run_id).write.mode("errorifexists").parquet(f"{folder}/outbox")
     outbox = spark.read.parquet(f"{folder}/outbox")

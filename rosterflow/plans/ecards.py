@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rosterflow.functions.answers import answer, option_field, question_text
 from rosterflow.functions.dates import format_document_time, parse_wall_clock
 from rosterflow.functions.text import escape_html, safe_file_name, strip_tags
-from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.operators.ranking import least_per_key
 from rosterflow.session import run_folder
 from rosterflow.sources.surveys import ECARD_SURVEYS, new_complete_sessions
@@ -116,7 +115,7 @@ def split_cards(cards: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFra
     The district comes from the membership form's work state; a missing
     consent, a missing work state or a state without district is a reject."""
     districts = states.select(F.col("state").alias("__state"), "district")
-    joined = cards.join(broadcast_if_small(districts), cards["member_work_state"] == F.col("__state"), "left").drop("__state")
+    joined = cards.join(districts, cards["member_work_state"] == F.col("__state"), "left").drop("__state")
     reason = (
         F.when(F.col("member_work_state").isNull(), F.lit("work_state_missing"))
         .when(F.col("district").isNull(), F.lit("work_state_unknown"))

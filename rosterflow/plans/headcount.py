@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import strip_leading_zeros
-from rosterflow.operators.joins import broadcast_if_small
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import Tables
 
@@ -44,14 +43,14 @@ def in_unit_facts(facts: DataFrame, fmc_codes: DataFrame, states: DataFrame, sta
     kept = (
         facts.filter(F.col("date") >= F.lit(start))
         .join(
-            broadcast_if_small(fmc),
+            fmc,
             (F.col("fmc_code") == F.col("__code")) & (F.col("fmc_reason_type") == F.col("__reason")),
             "left",
         )
         .filter(F.coalesce(F.col("in_barg_unit"), F.lit(True)))
     )
     districts = states.select(F.col("state").alias("__state"), "district")
-    return kept.join(broadcast_if_small(districts), F.col("building_state") == F.col("__state"), "left")
+    return kept.join(districts, F.col("building_state") == F.col("__state"), "left")
 
 
 def _label(c):
@@ -67,7 +66,7 @@ def headcount(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame, zip_cbs
     key or a missing lookup becomes ``(null)``."""
     zips = zip_cbsa.select(F.col("zip").alias("__zip"), "cbsa_title")
     rows = in_unit_facts(facts, fmc_codes, states, start).join(
-        broadcast_if_small(zips), F.col("building_zip5") == F.col("__zip"), "left"
+        zips, F.col("building_zip5") == F.col("__zip"), "left"
     )
     cells = rows.select(
         F.col("date"),
@@ -103,9 +102,8 @@ def headcount_approx(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame,
 def store_headcount(cells: DataFrame, path: str) -> None:
     """Overwrite the stored headcount table, one ``date`` partition per quarter.
 
-    Cells are few (bounded by the lookup combinations present, not by the
-    facts), so each quarter is written by one task as one file."""
-    cells.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+    Rows are gathered by quarter before the write; a large quarter is split."""
+    cells.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
 def headcount_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +114,9 @@ def headcount_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_headcount(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Recompute the headcount table, store it at ``path`` and read it back."""
-    store_headcount(headcount_cells(spark, root), path)
-    return spark.read.parquet(path).select(*CELL_KEYS, "count")
+    cells = headcount_cells(spark, root)
+    store_headcount(cells, path)
+    return spark.read.schema(cells.schema).parquet(path).select(*CELL_KEYS, "count")
 
 
 def dues_headcount(spark: SparkSession, root: str) -> DataFrame:

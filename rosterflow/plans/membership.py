@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterflow.functions.codes import LISTED_UNITS, is_active_status, member_class, prefix_id, status_head
 from rosterflow.functions.dates import period_from_file
@@ -114,18 +115,20 @@ def write_history(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
 
 
-def read_history(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored history with the columns of ``schema``, which also hold when no row or no month was written."""
+    return spark.read.schema(schema).parquet(path)
 
 
 # Entry points over a tables folder.
 
 def member_status_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build the refresh table, replace it, and copy it over the baseline."""
+    """Build the refresh table, store what changed against the baseline, then copy the table over it."""
     t = Tables(spark, root)
     folder = run_folder(spark, "member_status_refresh")
     status_refresh(t.barg_rows, t.member_statuses).write.mode("overwrite").parquet(f"{folder}/status_refresh")
     refresh = spark.read.parquet(f"{folder}/status_refresh")
+    status_changes(refresh, t.status_baseline).write.parquet(f"{folder}/status_changes")
     refresh.write.mode("overwrite").parquet(f"{folder}/status_baseline")
     return refresh.select(*REFRESH_COLUMNS)
 
@@ -149,15 +152,17 @@ def member_status_classes(spark: SparkSession, root: str) -> DataFrame:
 def membership_history_month(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = run_folder(spark, "membership_history") + "/history"
-    write_history(history_month(t.barg_rows, t.member_statuses), path)
-    return read_history(spark, path, HISTORY_COLUMNS)
+    rows = history_month(t.barg_rows, t.member_statuses).select(*HISTORY_COLUMNS)
+    write_history(rows, path)
+    return read_history(spark, path, rows.schema)
 
 
 def membership_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     path = run_folder(spark, "membership_history_backfill") + "/history"
-    write_history(history_rows(t.barg_rows, t.member_statuses), path)
-    return read_history(spark, path, ["date", "empid", "unionlocal", "id", "statusname", "member_status"])
+    rows = history_rows(t.barg_rows, t.member_statuses).select("date", "empid", "unionlocal", "id", "statusname", "member_status")
+    write_history(rows, path)
+    return read_history(spark, path, rows.schema)
 
 
 def membership_by_local(spark: SparkSession, root: str) -> DataFrame:

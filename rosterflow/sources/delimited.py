@@ -17,7 +17,7 @@ NUL = "\u0000"
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str | None = None, multi_line: bool = False) -> DataFrame:
-    reader = spark.read.option("sep", "\t").option("header", "true").option("multiLine", str(multi_line).lower())
+    reader = spark.read.option("sep", "\t").option("header", "true").option("escape", '"').option("multiLine", str(multi_line).lower())
     if schema:
         reader = reader.schema(schema)
     df = reader.csv(path)

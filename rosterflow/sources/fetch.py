@@ -1,7 +1,7 @@
 """Fetching full records by key from a remote service, with retries.
 
 Keys are spread over ``partitions`` tasks, which bounds how many requests run
-at once; each task calls the caller's ``fetch(key)`` for its keys. A failed
+at once; each task calls the caller's ``fetch(key, attempt)`` for its keys. A failed
 call (an exception or a status other than 200) is retried after the given
 waits; the outcome of every key is one row: the body, or the last error."""
 
@@ -17,11 +17,12 @@ FETCH_SCHEMA = "key string, status int, body string, error string, attempts int"
 DEFAULT_WAITS = [0, 5, 10, 15, 20, 25, 30, 35, 40, 45]
 
 
-def fetch_by_key(keys: DataFrame, key: str, fetch: Callable[[str], tuple[int, str]], partitions: int = 8,
+def fetch_by_key(keys: DataFrame, key: str, fetch: Callable[[str, int], tuple[int, str]], partitions: int = 8,
                  waits: list[float] | None = None) -> DataFrame:
     """One row per key: ``status``, ``body`` or ``error``, and ``attempts``.
 
-    ``fetch`` returns (status, body) and may raise; ``waits`` lists the pause
+    ``fetch`` gets the key and the number of the attempt, from 1, returns
+    (status, body) and may raise; ``waits`` lists the pause
     before each attempt (ten attempts by default)."""
     plan = list(DEFAULT_WAITS if waits is None else waits)
 
@@ -35,7 +36,7 @@ def fetch_by_key(keys: DataFrame, key: str, fetch: Callable[[str], tuple[int, st
                         time.sleep(pause)
                     n += 1
                     try:
-                        status, body = fetch(k)
+                        status, body = fetch(k, n)
                         error = None if status == 200 else f"status {status}"
                     except Exception as exc:
                         status, body, error = None, None, f"{type(exc).__name__}: {exc}"

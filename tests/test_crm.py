@@ -68,7 +68,7 @@ def test_delivery_tally_and_summary(spark):
     )
     replies = {"EMP-0": 200, "EMP-1": 201, "EMP-2": 204, "EMP-3": 500}
 
-    def send(step, method, key, payload):
+    def send(step, method, key, payload, outbox_id):
         return replies[key], json.dumps({"ok": replies[key] < 300})
 
     outcomes = crm.deliver(outbox, send, partitions=2).cache()
@@ -90,8 +90,9 @@ def test_delivery_tally_and_summary(spark):
 def test_fetch_retries(spark):
     calls = {}
 
-    def fetch(key):
+    def fetch(key, attempt):
         calls[key] = calls.get(key, 0) + 1
+        assert calls[key] == attempt
         if key == "bad":
             raise ConnectionError("down")
         return 200, f"body-{key}"
@@ -146,7 +147,7 @@ def test_sync_home_addresses_records_insert_ids(spark, sf01, tmp_path):
 
     failing = set()
 
-    def send(step, method, key, payload):
+    def send(step, method, key, payload, outbox_id):
         # A made-up CRM: every address gets id n<key digits>; one chosen key is refused.
         if key in failing:
             return 500, '{"error": "refused"}'
@@ -176,3 +177,27 @@ def test_end_site_links_writes_inactive_outbox(spark, sf01):
     t = Tables(spark, sf01)
     removed = crm.end_site_links(spark, sf01)
     assert sorted(removed.collect()) == sorted(edges.edges_removed(t.barg_rows, t.work_sites).collect())
+
+
+def test_links_go_out_with_crm_ids_and_in_order(spark, tmp_path):
+    # Made-up people, sites and CRM ids.
+    links = "empid string, site_id string, site_name string"
+    changes = {
+        "edges_added": spark.createDataFrame([("EMP-1", "s1", "A"), ("EMP-1", "new", "B")], links),
+        "edges_removed": spark.createDataFrame([("EMP-1", "s2", "C"), ("EMP-2", "s2", "C"), ("EMP-9", "s2", "C")], links)}
+    directory = spark.createDataFrame(
+        [("custom_id_1:EMP-1", "p1"), ("custom_id_1:EMP-2", "p2"), ("custom_id_4:s1", "c1"), ("custom_id_4:s2", "c2")],
+        "identifier string, crm_id string")
+    connections = spark.createDataFrame(
+        [("p1", [("k1", "c2", False), ("k2", "c2", True), ("k3", "c1", False)]), ("p2", [])],
+        "crm_id string, connections array<struct<connection_id: string, site_crm_id: string, inactive: boolean>>")
+    sendable, rejects = crm.addressed_links(changes, directory, connections)
+    assert sorted((r.empid, r.site_id, r.reasons[0]) for r in rejects.collect()) == [
+        ("EMP-1", "new", "site_not_found"), ("EMP-2", "s2", "no_connections"), ("EMP-9", "s2", "person_not_found")]
+    roster = spark.createDataFrame([("2306_barg.xlsx",)], "file string")
+    outbox = crm.build_outbox(sendable, roster, "run")
+    sent = sorted((r.step_no, json.loads(r.payload)) for r in outbox.filter("step_no = 10").collect())
+    assert sent == [(10, {"person": "p1", "connection": {"person_id": "c1"}})]
+    assert sorted(json.loads(r.payload)["connection_id"] for r in outbox.filter("step_no = 9").collect()) == ["k1", "k2"]
+    outcomes = crm.deliver_in_order(outbox, lambda step, method, key, payload, outbox_id: (200, outbox_id), str(tmp_path / "out"))
+    assert all(r.reply == r.outbox_id for r in outcomes.collect()) and outcomes.count() == 3

@@ -138,3 +138,22 @@ def test_response_stream_restarts(spark):
     response_stream.start(spark, landing, ledger, sink, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in response_stream.read_sink(spark, sink).collect())
     assert got == expected_sessions(root)
+
+
+def test_quoted_tab_stays_in_its_field(spark, tmp_path):
+    from rosterflow.sources.delimited import read_tsv
+
+    (tmp_path / "a.tsv").write_text('x\ty\n"say ""hi""\tnow"\t2\n')
+    assert [tuple(r) for r in read_tsv(spark, str(tmp_path)).collect()] == [('say "hi"\tnow', "2")]
+
+
+def test_unreadable_workbook_is_tried_again(spark, tmp_path):
+    from rosterflow.plans import loads
+
+    (tmp_path / "inbox").mkdir()
+    # Deliberately corrupted workbook.
+    (tmp_path / "inbox" / "2306_barg.xlsx").write_bytes(b"not a workbook")
+    args = (f"{tmp_path}/barg", f"{tmp_path}/dues")
+    first = loads.load_inbox(spark, f"{tmp_path}/inbox", None, *args)
+    assert [bool(r.error) for r in first.collect()] == [True]
+    assert loads.load_inbox(spark, f"{tmp_path}/inbox", first, *args).count() == 1

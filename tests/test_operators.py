@@ -101,21 +101,3 @@ def test_edge_diff_law(spark, sf01):
     gone = {tuple(r) for r in edges.edges_removed(t.barg_rows, t.work_sites).collect()}
     assert (prev - gone) | added == cur
     flags.unpersist()
-
-
-def test_broadcast_if_small_checks_rows(spark):
-    from rosterflow.operators.joins import broadcast_if_small
-
-    facts = spark.createDataFrame([(i % 5, i) for i in range(40)], "k int, v int")
-    lookup = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c"), (None, "n")], "k int, name string")
-
-    def hinted(df):
-        return "broadcast" in df._jdf.queryExecution().logical().toString().lower()
-
-    assert hinted(broadcast_if_small(lookup, max_rows=4))
-    assert not hinted(broadcast_if_small(lookup, max_rows=3))
-    # The join result does not depend on the strategy.
-    small = facts.join(broadcast_if_small(lookup, max_rows=4), "k", "left")
-    large = facts.join(broadcast_if_small(lookup, max_rows=3), "k", "left")
-    assert sorted(small.collect()) == sorted(large.collect())
-    assert small.filter(F.col("name").isNull()).count() == 16

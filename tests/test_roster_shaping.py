@@ -15,7 +15,9 @@ FOLDERS = ["sf0.01", "odd"]
 
 
 def proper(s):
-    return re.sub(r"(\S)([A-Z]+)", lambda m: m.group(1) + m.group(2).lower(), s)
+    """Capitals from A to Z stay at the start of the text and after white space only."""
+    before = " " + s
+    return "".join(c.lower() if "A" <= c <= "Z" and not before[i].isspace() else c for i, c in enumerate(s))
 
 
 def address(v):

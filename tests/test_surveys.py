@@ -104,7 +104,8 @@ def test_signup_exports(spark, folder):
         return None if v is None else v.strip()
 
     def proper(v):
-        return None if v is None else re.sub(r"(\S)([A-Z]+)", lambda m: m.group(1) + m.group(2).lower(), v)
+        # Capitals from A to Z stay at the start of the text and after white space only.
+        return v and "".join(c.lower() if "A" <= c <= "Z" and i and not v[i - 1].isspace() else c for i, c in enumerate(v))
 
     ent, inf, tw = [], [], []
     for s, (rid, _, d) in new_sessions(root, {510001}, "signup").items():
