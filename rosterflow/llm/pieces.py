@@ -7,6 +7,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ class PieceCodec:
         self.longest = max(map(len, self.replace), default=0)
         self.starts = re.compile("[" + re.escape("".join({k[0] for k in self.replace})) + "]") if self.replace else None
         self.unknown = self.library.unk_id()
+        self.all_known = spec.trainer_spec.byte_fallback  # unknown characters become bytes
         self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.encode()) for p in spec.pieces], np.int64)
 
     def ids(self, texts: list[str]) -> list[list[int]]:
@@ -97,18 +99,18 @@ class PieceCodec:
             data = np.frombuffer(data, np.uint8)[keep].tobytes()
             source = np.append(source[:-1][keep], end)
         if data and self.rules.add_dummy_prefix:
-            data, source = b" " + data, np.append(source[:1], source)
+            data, source = b" " + data, np.concatenate([source[:1], source])
         if self.rules.escape_whitespaces:
-            times = np.where(np.frombuffer(data, np.uint8) == 32, len(SPACE.encode()), 1)
+            times = 1 + (len(SPACE.encode()) - 1) * (np.frombuffer(data, np.uint8) == 32)
             data, source = data.replace(b" ", SPACE.encode()), np.append(np.repeat(source[:-1], times), source[-1])
         return data, source
 
-    def spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def spans(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First byte and end of each piece in the UTF-8 form of ``text``."""
-        sizes = self.sizes[ids] if ids else np.zeros(0, np.int64)
-        if self.unknown in ids:
+        sizes = self.sizes[ids]
+        if not self.all_known and (ids == self.unknown).any():
             pieces = self.library.encode(text, out_type=str)
-            sizes = np.where(np.array(ids) == self.unknown, [len(p.encode()) for p in pieces], sizes)
+            sizes = np.where(ids == self.unknown, [len(p.encode()) for p in pieces], sizes)
         _, source = self.normalise(text)
         ends = np.cumsum(sizes)
         return source[ends - sizes], source[ends]
@@ -142,10 +144,11 @@ def encode(docs: DataFrame, model: bytes) -> DataFrame:
             for start in range(0, len(column), 256):
                 part = column.slice(start, 256).to_pylist()
                 ids = codec.ids(part)
-                spans = [codec.spans(t, i) for t, i in zip(part, ids, strict=True)]
-                offsets = pa.array(np.cumsum([0] + [len(i) for i in ids]), pa.int32())
-                flat = [np.concatenate([np.array(x, np.int32) for x in xs]).astype(np.int32) for xs in (
-                    ids, [b for b, _ in spans], [e for _, e in spans])]
+                bounds = np.cumsum([0] + [len(i) for i in ids])
+                every = np.fromiter(chain.from_iterable(ids), np.int32, bounds[-1])
+                spans = [codec.spans(t, every[a:b]) for t, a, b in zip(part, bounds[:-1], bounds[1:], strict=True)]
+                offsets = pa.array(bounds, pa.int32())
+                flat = [every, *(np.concatenate(side).astype(np.int32) for side in zip(*spans, strict=True))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(start, 256), *(pa.ListArray.from_arrays(offsets, pa.array(x)) for x in flat)],
                     ["doc_id", "ids", "begins", "ends"])
@@ -165,9 +168,9 @@ def piece_digests(encoded: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             rows = []
             for ids, begins, ends in zip(batch.column("ids"), batch.column("begins"), batch.column("ends"), strict=True):
-                listed = ids.values.to_pylist()
+                listed = ids.values.to_numpy().tolist()
                 covered = int(ends.values.to_numpy().sum(dtype=np.int64) - begins.values.to_numpy().sum(dtype=np.int64))
-                rows.append((len(listed), digest(",".join([names[i] for i in listed])), digest(codec.decode(listed)), covered))
+                rows.append((len(listed), digest(",".join(map(names.__getitem__, listed))), digest(codec.decode(listed)), covered))
             columns = list(zip(*rows, strict=True)) or [[], [], [], []]
             kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
