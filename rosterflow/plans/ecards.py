@@ -34,38 +34,44 @@ STATUS_WORD = {"MEMBER": "MEMBERSHIP", "DUES": "DUES", "COPE": "COPE"}
 
 # Document titles of the three forms.
 TITLES = {
-    "MEMBER": "Membership Form",
-    "DUES": "Dues (or Equivalent Fee) Deduction Form",
-    "COPE": "Political Contributions Committee Payroll Deduction Form",
+    "MEMBER": "Union membership",
+    "DUES": "Dues by payroll deduction",
+    "COPE": "Political fund contribution",
 }
 
-# Answer paths per form: (column, path, label shown in the document).
+# Answer paths per form. A document shows its fields in this order.
 FORM_FIELDS = {
     "MEMBER": [
-        ("first_name", "4/5", "First Name"), ("last_name", "4/6", "Last Name"),
-        ("work_address", "4/72", "Work Location Address"), ("work_state", "4/156", "Work Location State"),
-        ("home_address", "4/9", "Home Address"), ("home_city", "4/11", "City"), ("home_state", "4/160", "State"),
-        ("home_zip", "4/13", "Zip"), ("email", "4/15", "Personal Email Address"),
-        ("phone", "4/18", "Personal Cell Phone"), ("timestamp", "59", "Timestamp"), ("ip", "58", "IP Address"),
-        ("consent", "101", "Membership"), ("signature", "68", "Electronic Signature"),
+        ("first_name", "4/5"), ("last_name", "4/6"),
+        ("work_address", "4/72"), ("work_state", "4/156"),
+        ("home_address", "4/9"), ("home_city", "4/11"), ("home_state", "4/160"),
+        ("home_zip", "4/13"), ("email", "4/15"),
+        ("phone", "4/18"), ("timestamp", "59"), ("ip", "58"),
+        ("consent", "101"), ("signature", "68"),
     ],
     "DUES": [
-        ("first_name", "81/82", "First Name"), ("last_name", "81/83", "Last Name"),
-        ("work_address", "81/84", "Work Location Address"), ("work_state", "81/158", "Work Location State"),
-        ("home_address", "81/87", "Home Address"), ("home_city", "81/88", "City"), ("home_state", "81/89", "State"),
-        ("home_zip", "81/90", "Zip"), ("email", "81/91", "Personal Email Address"),
-        ("phone", "81/92", "Personal Cell Phone"), ("timestamp", "133", "Timestamp"), ("ip", "135", "IP Address"),
-        ("consent", "167", "Dues Authorization"), ("signature", "131", "Electronic Signature"),
+        ("first_name", "81/82"), ("last_name", "81/83"),
+        ("work_address", "81/84"), ("work_state", "81/158"),
+        ("home_address", "81/87"), ("home_city", "81/88"), ("home_state", "81/89"),
+        ("home_zip", "81/90"), ("email", "81/91"),
+        ("phone", "81/92"), ("timestamp", "133"), ("ip", "135"),
+        ("consent", "167"), ("signature", "131"),
     ],
     "COPE": [
-        ("first_name", "115/116", "First Name"), ("last_name", "115/117", "Last Name"),
-        ("home_address", "115/121", "Home Address"), ("home_city", "115/122", "City"),
-        ("home_state", "115/159", "State"), ("home_zip", "115/124", "Zip"),
-        ("email", "115/125", "Personal Email Address"), ("phone", "115/126", "Personal Cell Phone"),
-        ("occupation", "115/150", "Occupation"), ("timestamp", "136", "Timestamp"), ("ip", "137", "IP Address"),
-        ("consent", "162", "Contribution Authorization"), ("signature", "138", "Electronic Signature"),
+        ("first_name", "115/116"), ("last_name", "115/117"),
+        ("home_address", "115/121"), ("home_city", "115/122"),
+        ("home_state", "115/159"), ("home_zip", "115/124"),
+        ("email", "115/125"), ("phone", "115/126"),
+        ("occupation", "115/150"), ("timestamp", "136"), ("ip", "137"),
+        ("consent", "162"), ("signature", "138"),
     ],
 }
+# What a document shows besides: label and column of the card.
+EXTRA_FIELDS = {
+    "MEMBER": {"text_messages": "member_opt_in", "session": "session_id"},
+    "DUES": {"terms": "dues_intro"},
+    "COPE": {"contribution": "cope_type", "amount_per_pay_period": "cope_amount"},
+}
 # Answers whose HTML tags are removed before use.
 TAGGED = {("MEMBER", "consent"), ("DUES", "consent"), ("DUES", "signature"), ("COPE", "consent"), ("COPE", "signature")}
 
@@ -96,7 +102,7 @@ def new_cards(landed: DataFrame, ledger: DataFrame) -> DataFrame:
             F.coalesce(answer(doc, "129"), F.lit("None")).alias("cope_amount"),
             F.coalesce(answer(doc, "130"), F.lit("None")).alias("cope_type")]
     for form, fields in FORM_FIELDS.items():
-        for name, path, _ in fields:
+        for name, path in fields:
             value = answer(doc, path)
             if (form, name) in TAGGED:
                 value = strip_tags(value)
@@ -157,19 +163,14 @@ def documents(valid: DataFrame) -> DataFrame:
                                     F.col(f"{p}_home_state"), F.lit("-"), ts)),
             F.lit(".pdf"),
         )
-        labelled = [("Contract", F.col("contract"))] + [(label, F.col(f"{p}_{n}")) for n, _, label in fields]
-        labelled += [("Employee ID", F.col("emp_id")), ("Local No", F.col("local"))]
-        if form == "MEMBER":
-            labelled += [("Text Opt-In", F.col("member_opt_in")), ("Secondary Survey ID", F.col("session_id"))]
-        if form == "DUES":
-            labelled = [("Authorization", F.col("dues_intro"))] + labelled
-        if form == "COPE":
-            labelled += [("Select One", F.col("cope_type")), ("Amount to Deduct Per Pay Period", F.col("cope_amount"))]
+        shown = {"contract": "contract", "employee": "emp_id", "local": "local"} | {n: f"{p}_{n}" for n, _ in fields}
+        shown |= EXTRA_FIELDS[form]
         paragraphs = [
-            F.concat(F.lit(f"<p><b>{label}: </b><br />"), escape_html(F.coalesce(v, F.lit(""))), F.lit("</p>"))
-            for label, v in labelled
+            F.concat(F.lit(f"<p>{label.replace('_', ' ').capitalize()}: <strong>"),
+                     escape_html(F.coalesce(F.col(column), F.lit(""))), F.lit("</strong></p>"))
+            for label, column in shown.items()
         ]
-        markup = F.concat(F.lit(f"<html><body><h1>{TITLES[form]}</h1>"), *paragraphs, F.lit("</body></html>"))
+        markup = F.concat(F.lit(f"<html><head><title>{TITLES[form]}</title></head><body><h1>{TITLES[form]}</h1>"), *paragraphs, F.lit("</body></html>"))
         entries.append(F.struct(
             F.lit(form).alias("form"), name.alias("doc_name"), F.lit(TITLES[form]).alias("title"), markup.alias("markup"),
         ))
@@ -179,7 +180,9 @@ def documents(valid: DataFrame) -> DataFrame:
 
 def document_url(base_url: str, session_id, doc_name):
     """Download link of a stored document."""
-    return F.concat(F.lit(base_url.rstrip("/") + "/"), F.url_encode(session_id), F.lit("/"), F.url_encode(doc_name))
+    # url_encode is for form data, where a blank is "+"; in a path it is "%20".
+    session_id, doc_name = (F.replace(F.url_encode(part), F.lit("+"), F.lit("%20")) for part in (session_id, doc_name))
+    return F.concat(F.lit(base_url.rstrip("/") + "/"), session_id, F.lit("/"), doc_name)
 
 
 def store_documents(docs: DataFrame, path: str, base_url: str) -> DataFrame:

@@ -107,7 +107,7 @@ def run_signup_intake(landed: DataFrame, ledger: DataFrame, export_dirs: list[st
     signups = new_signups(landed, ledger)
     if work_dir is not None:
         signups.write.mode("errorifexists").parquet(f"{work_dir}/signups")
-        signups = landed.sparkSession.read.parquet(f"{work_dir}/signups")
+        signups = landed.sparkSession.read.schema(signups.schema).parquet(f"{work_dir}/signups")
     for stem, df in {"entity": entities(signups), "info": info(signups), "twitter": twitter(signups)}.items():
         export_csv(df, export_dirs, stem, run_time)
     appended = ledger_rows(signups).withColumn("processed_at", F.lit(run_time).cast("timestamp_ntz"))
@@ -125,8 +125,23 @@ def _signups(spark: SparkSession, root: str) -> DataFrame:
     return new_signups(t.survey_responses, t.response_ledger)
 
 
+def _run(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Run the whole intake (exports, then the new ledger version); the
+    sign-ups it handled and the ledger rows it appended."""
+    t = Tables(spark, root)
+    folder = run_folder(spark, "signup_intake")
+    appended = run_signup_intake(
+        t.survey_responses, t.response_ledger, [f"{folder}/exports", f"{folder}/archive"],
+        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), f"{folder}/response_ledger",
+        work_dir=f"{folder}/work",
+    )
+    schema = new_signups(t.survey_responses, t.response_ledger).schema
+    return spark.read.schema(schema).parquet(f"{folder}/work/signups"), appended
+
+
 def signup_intake_entities(spark: SparkSession, root: str) -> DataFrame:
-    return entities(_signups(spark, root)).select(*ENTITY_COLUMNS)
+    """Run the intake and return the person rows it exported."""
+    return entities(_run(spark, root)[0]).select(*ENTITY_COLUMNS)
 
 
 def signup_intake_info(spark: SparkSession, root: str) -> DataFrame:
@@ -138,12 +153,5 @@ def signup_intake_twitter(spark: SparkSession, root: str) -> DataFrame:
 
 
 def signup_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Run the whole intake (exports, then the new ledger version) and return
-    the ledger rows it appended."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "signup_intake")
-    return run_signup_intake(
-        t.survey_responses, t.response_ledger, [f"{folder}/exports", f"{folder}/archive"],
-        dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), f"{folder}/response_ledger",
-        work_dir=f"{folder}/work",
-    )
+    """Run the intake and return the ledger rows it appended."""
+    return _run(spark, root)[1]
