@@ -102,11 +102,19 @@ def test_fuzzy_lines_drop_later_variants(spark):
     changed = line[:150] + "x" + line[151:]
     texts = [f"{line}\n{prose(6, 9)}", f"own line here\n{changed}", f"{line.upper()}!\n\n", None, "Call 123 now\nCall 456 now"]
     got = {(r.place.doc, r.line) for r in fuzzy_lines.repeated_lines(frame(spark, texts)).collect()}
-    assert {(2, 0), (4, 1)} <= got <= {(1, 1), (2, 0), (4, 1)}
+    assert got == {(1, 1), (2, 0), (4, 1)}
     left = {r.doc_id: r.text for r in fuzzy_lines.drop_repeated_lines(frame(spark, texts)).collect()}
     assert left[4] == "Call 123 now" and left[0] == texts[0]
 
 
+def test_fuzzy_lines_find_one_changed_letter_in_lines_of_any_length(spark):
+    lines = [prose(100 + n, n) for n in range(3, 60)]
+    lines = [line for line in lines if len(line) >= 10]
+    changed = [line[: len(line) // 2] + "x" + line[len(line) // 2 + 1 :] for line in lines]
+    got = {(r.place.doc, r.line) for r in fuzzy_lines.repeated_lines(frame(spark, ["\n".join(lines), "\n".join(changed)])).collect()}
+    assert got == {(1, k) for k in range(len(lines))}
+
+
 def test_leaks_are_found_whatever_the_case_and_punctuation(spark):
     items = [prose(20, 30) + ". " + prose(21, 6) + ".", prose(22, 90), "Short one."]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, None)], "item_id BIGINT, text STRING")
