@@ -115,6 +115,19 @@ def test_fuzzy_lines_find_one_changed_letter_in_lines_of_any_length(spark):
     assert got == {(1, k) for k in range(len(lines))}
 
 
+def test_fuzzy_lines_link_variants_through_the_line_they_vary(spark):
+    template = prose(7, 60)
+    variants = []
+    for i in range(300):  # each close to the template only: 7 % of its letters differ, at places of its own
+        rng, letters = random.Random(i), list(template)
+        for k in rng.sample(range(len(letters)), len(letters) * 7 // 100):
+            letters[k] = rng.choice("uvwxyz")
+        variants.append("".join(letters))
+    texts = ["\n".join(variants[:150]), template, "\n".join(variants[150:])]
+    got = {(r.place.doc, r.line) for r in fuzzy_lines.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {(0, k) for k in range(1, 150)} | {(1, 0)} | {(2, k) for k in range(150)}
+
+
 def test_leaks_are_found_whatever_the_case_and_punctuation(spark):
     items = [prose(20, 30) + ". " + prose(21, 6) + ".", prose(22, 90), "Short one."]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, None)], "item_id BIGINT, text STRING")
