@@ -37,7 +37,7 @@ REPORTED_SCORE = 1.2
 SHORTEST_LITERAL = 8
 
 _PAIR = re.compile(
-    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]{0,99})["']?[ \t]{0,20}(?::=|=>|=(?![=>])|:(?![:/]))[ \t]{0,20}"""
+    r"""(?<![\w.-])["']?(?P<name>[A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?![=>])|:(?![:/]))[ \t]*+"""
     r"""(?:"(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)"|'(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)'|(?P<bare>[^\s"',;(){}\[\]]+))""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 

@@ -184,6 +184,12 @@ def test_secrets_follow_constants_to_sensitive_names():
     assert secret_scan.find_secrets("plain words only") == []
 
 
+def test_secrets_in_aligned_columns_and_under_long_names():
+    value = "q8Zt3Lm9Xw2Rk7Vb"  # made up for the test
+    for before in ("db_pwd" + " " * 21 + "= ", "db_pwd =" + "\t" * 30, "my_" * 40 + "pwd = "):
+        assert secret_scan.find_secrets(before + value) == [("literal", len(before), len(before) + len(value))]
+
+
 def test_personal_data_formats_and_patterns(spark):
     # Made-up identifiers; the last text has one that no fixed format knows.
     texts = [f"Passport-holder: user{i}@mail.example.com wrote" for i in range(30)]
