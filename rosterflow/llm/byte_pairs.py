@@ -27,7 +27,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 LETTER, NUMBER, SPACE = 1, 2, 3
 
 # Words encoded by one query, words remembered by a task, and tokens decoded by one query.
-QUERY_WORDS, KNOWN_WORDS, QUERY_TOKENS = 50_000, 1_000_000, 1_000_000
+QUERY_WORDS, KNOWN_WORDS, QUERY_TOKENS = 50_000, 500_000, 1_000_000
 # A query keeps every step of each word; longer words (in bytes) are merged one by one.
 LONG_WORD = 200
 
@@ -113,7 +113,7 @@ class BytePairCodec:
         merges = [
             (self.ranks[token[:i]], self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items() for i in range(1, len(token)) if token[:i] in self.ranks and token[i:] in self.ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB", "temp_directory": ""})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
         self._fill("merges", dict(zip(("first", "second", "merged"), np.array(merges, np.int32).reshape(-1, 3).T, strict=True)))
         # Bytes stand as the characters of the same number.
         self._fill("vocabulary", {"token": list(self.ranks.values()), "bytes": [t.decode("latin-1") for t in self.ranks]})
@@ -187,22 +187,15 @@ class BytePairCodec:
         return found
 
     def encode(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text of an Arrow column."""
-        column = texts(column)
+        """The ids of each text of an Arrow column, as :func:`texts` gives it."""
         offsets = np.frombuffer(column.buffers()[1], np.int64, len(column) + 1, column.offset * 8)
-        data = pa.py_buffer(column.buffers()[2] or b"")
-        starts, begin = [], 0
-        while begin < len(column):  # some megabytes at a time
-            end = int(np.searchsorted(offsets, offsets[begin] + SLICE_BYTES, "right")) - 1
-            end = min(max(end, begin + 1), len(column))
-            part = bytes(data[offsets[begin] : offsets[end]])
-            starts.append(offsets[begin] + word_starts(part, offsets[begin : end + 1] - offsets[begin]))
-            begin = end
-        cuts = np.concatenate([*starts, offsets[-1:]])
+        data = pa.py_buffer(column.buffers()[2] or b"")[offsets[0] : offsets[-1]]
+        bounds = offsets - offsets[0]
+        cuts = np.append(word_starts(bytes(data), bounds), bounds[-1])
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
         ids = pc.take(self.encode_words(words.dictionary), words.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts[:-1], offsets)]
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids.values)
+        first = ids.offsets.to_numpy()[np.searchsorted(cuts[:-1], bounds)]
+        return pa.ListArray.from_arrays(pa.array(first, pa.int32()), ids.values)
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of ids stands for."""
@@ -219,11 +212,22 @@ class BytePairCodec:
         return [b"".join(parts) for parts in found]
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(ranks: bytes) -> BytePairCodec:
     return BytePairCodec(ranks)
 
 
+def _portions(column: pa.Array, most: int) -> Iterator[slice]:
+    """Neighbouring rows with at most so many bytes or list entries together, or a single row."""
+    wide = pa.types.is_large_string(column.type)
+    offsets = np.frombuffer(column.buffers()[1], np.int64 if wide else np.int32, len(column) + 1, column.offset * (8 if wide else 4))
+    begin = 0
+    while begin < len(column):
+        end = int(np.searchsorted(offsets, offsets[begin] + most, "right")) - 1
+        yield slice(begin, end := min(max(end, begin + 1), len(column)))
+        begin = end
+
+
 def read_ranks(folder: str | None = None, file: str = RANKS_FILE) -> bytes:
     """The vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], file), "rb") as source:
@@ -240,42 +244,50 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(ranks)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), codec.encode(batch.column("text"))], ["doc_id", "ids"])
+            column = texts(batch.column("text"))
+            for part in _portions(column, SLICE_BYTES):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[part], codec.encode(column[part])], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         run, "doc_id BIGINT, ids ARRAY<INT>")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
-    """``doc_id``, ``ids`` and ``bytes``, what the ids of :func:`encode` stand for; nothing for null ids."""
+    """``doc_id`` and ``bytes``, what the ids of :func:`encode` stand for; nothing for null ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(ranks)
-        for batch in batches:
-            ids = pc.fill_null(batch.column("ids"), [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), ids, pa.array(codec.decode(ids), pa.binary())], ["doc_id", "ids", "bytes"])
+        for doc_id, _, data in _decoded(batches, ranks):
+            yield pa.RecordBatch.from_arrays([doc_id, pa.array(data, pa.binary())], ["doc_id", "bytes"])
+
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id BIGINT, bytes BINARY")
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id BIGINT, ids ARRAY<INT>, bytes BINARY")
 
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[tuple[pa.Array, pa.ListArray, list[bytes]]]:
+    codec = _codec(ranks)
+    for batch in batches:
+        column = pc.fill_null(batch.column("ids"), [])
+        for part in _portions(column, QUERY_TOKENS):
+            yield batch.column("doc_id")[part], column[part], codec.decode(column[part])
 
-def token_digests(decoded: DataFrame) -> DataFrame:
+
+def token_digests(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """Number and digest of the ids of each document (little-endian, four bytes each) and digest of what they decode to."""
+    digest = lambda data: hashlib.sha256(data).hexdigest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            bounds, every = ids.offsets.to_numpy(), memoryview(ids.values.to_numpy().astype("<u4"))
-            digests = [hashlib.sha256(every[a:b]).hexdigest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        for doc_id, ids, data in _decoded(batches, ranks):
+            bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+            every = memoryview(ids.flatten().to_numpy().astype("<u4"))
+            columns = np.diff(bounds), [digest(every[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], map(digest, data)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pc.cast(pc.list_value_length(ids), pa.int64()), pa.array(digests, pa.string()), batch.column("decoded_sha256")],
+                [doc_id, *(pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True))],
                 ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return decoded.select("doc_id", "ids", F.sha2("bytes", 256).alias("decoded_sha256")).mapInArrow(
+    return encoded.select("doc_id", "ids").mapInArrow(
         run, "doc_id BIGINT, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of the tokens of every document in the table ``documents``, and of their decoded bytes."""
     ranks = read_ranks()
-    return token_digests(decode(encode(read_table(spark, tables_dir, "documents"), ranks), ranks))
+    return token_digests(encode(read_table(spark, tables_dir, "documents"), ranks), ranks)

@@ -26,13 +26,14 @@ def test_tokens_equal_the_library_and_decode_to_the_text(spark, library):
     ranks = byte_pairs.read_ranks()
     docs = spark.createDataFrame(
         [*((i, t, 1, "x") for i, t in enumerate(TEXTS)), (None, "no id", 1, "x"), (5, TEXTS[5], 1, "x")], "doc_id INT, text STRING, ids INT, bytes STRING")
-    rows = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks).collect()
-    assert len(rows) == len(TEXTS) + 2
-    for row in rows:
-        text = "no id" if row.doc_id is None else TEXTS[row.doc_id] or ""
-        assert row.ids == library.encode_ordinary(text)
-        assert row.bytes == text.encode()
-    assert byte_pairs.token_digests(byte_pairs.decode(byte_pairs.encode(docs.limit(0), ranks), ranks)).count() == 0
+    encoded = byte_pairs.encode(docs, ranks)
+    for rows, column, want in (
+        (encoded.collect(), "ids", library.encode_ordinary), (byte_pairs.decode(encoded, ranks).collect(), "bytes", str.encode)):
+        assert len(rows) == len(TEXTS) + 2
+        for row in rows:
+            assert row[column] == want("no id" if row.doc_id is None else TEXTS[row.doc_id] or "")
+    assert byte_pairs.token_digests(encoded, ranks).where("n_tokens = 0").count() == 2
+    assert byte_pairs.token_digests(byte_pairs.encode(docs.limit(0), ranks), ranks).count() == 0
 
 
 def test_words_are_cut_and_merged_alike_however_long_they_are(library, monkeypatch):
@@ -41,13 +42,12 @@ def test_words_are_cut_and_merged_alike_however_long_they_are(library, monkeypat
     monkeypatch.setattr(byte_pairs, "QUERY_WORDS", 7)
     monkeypatch.setattr(byte_pairs, "KNOWN_WORDS", 100)
     monkeypatch.setattr(byte_pairs, "QUERY_TOKENS", 50)
-    monkeypatch.setattr(byte_pairs, "SLICE_BYTES", 64)
     want = [library.encode_ordinary(t or "") for t in TEXTS[20:]]
     for long_word in (0, 10_000):
         monkeypatch.setattr(byte_pairs, "LONG_WORD", long_word)
         codec = byte_pairs.BytePairCodec(byte_pairs.read_ranks())
         for _ in range(2):
-            ids = codec.encode(pa.array(TEXTS[20:]))
+            ids = codec.encode(pa.array(TEXTS[20:], pa.large_string()))
             assert ids.to_pylist() == want
             assert codec.decode(ids) == [t.encode() for t in TEXTS[20:]]
 
