@@ -10,12 +10,9 @@ from rosterflow.functions._col import col_of
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 
-# Compass words and the carrier name that address casing keeps in upper case
-# when they stand as a space-separated word next to another word.
-ADDRESS_UPPER_WORDS = ["NE", "NW", "SE", "SW", "AT&T"]
-
-# Leading post-office box spellings and their address-case form.
-PO_BOX_PREFIXES = [("PO BOX", "PO Box"), ("P.O. BOX", "P.O. Box")]
+# Words of an address that are written otherwise than proper case has them.
+COMPASS_WORDS = ["Ne", "Nw", "Se", "Sw"]
+CARRIER = "AT&T"
 
 
 def strip_ws(c) -> Column:
@@ -41,22 +38,15 @@ def proper_case(c) -> Column:
 
 
 def address_case(c) -> Column:
-    """Address form of an upper-case street or city.
-
-    Applies :func:`proper_case`, then keeps the words of ``ADDRESS_UPPER_WORDS``
-    exactly as they were when they are a space-separated word beside another
-    word (``123 NE 5TH ST`` -> ``123 NE 5th St``; a lone ``NE`` -> ``Ne``), and
-    turns a leading ``PO BOX`` / ``P.O. BOX`` into ``PO Box`` / ``P.O. Box``."""
-    v = col_of(c)
-    words = F.split(v, " ")
-    per_word = F.array_join(
-        F.transform(words, lambda w: F.when(w.isin(ADDRESS_UPPER_WORDS), w).otherwise(proper_case(w))), " "
-    )
-    cased = F.when(F.size(words) > 1, per_word).otherwise(proper_case(v))
-    out = cased
-    for raw, fixed in reversed(PO_BOX_PREFIXES):
-        out = F.when(v.startswith(raw), F.concat(F.lit(fixed), F.substr(cased, F.lit(len(raw) + 1)))).otherwise(out)
-    return out
+    """Address form of a street or city.
+
+    After :func:`proper_case`, compass words beside other words are in capitals
+    however they were keyed (``7996 Sw Ridge Ave`` -> ``7996 SW Ridge Ave``; a lone
+    ``NE`` -> ``Ne``), as are the carrier AT&T and a leading PO Box or P.O. Box."""
+    words = F.split(proper_case(c), " ")
+    fixed = F.transform(
+        words, lambda w: F.when((F.size(words) > 1) & w.isin(COMPASS_WORDS), F.upper(w)).when(w == CARRIER.capitalize(), CARRIER).otherwise(w))
+    return F.regexp_replace(F.regexp_replace(F.array_join(fixed, " "), "^Po Box", "PO Box"), r"^P\.o\. Box", "P.O. Box")
 
 
 def title_case(c) -> Column:

@@ -49,3 +49,17 @@ def allocate_ids(df: DataFrame, order: list[str], offset: Column, name: str = "s
     return out.withColumn(name, (offset + F.col("__start") + F.col("__rank")).cast("long")).drop(
         "__bucket", "__rank", "__start"
     )
+
+
+def number_in_order(df: DataFrame, order: list[str], offset: Column, path: str, name: str = "seq") -> DataFrame:
+    """Number rows ``offset + 1 .. offset + n`` in ascending ``order``, also when there are many.
+
+    The rows are stored at ``path``, sorted over all tasks, so that their places
+    stay; each task's places are then shifted by the rows of the tasks before it."""
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("__place", F.monotonically_increasing_id())
+    placed.write.parquet(path)
+    placed = df.sparkSession.read.schema(placed.schema).parquet(path).withColumn("__task", F.shiftright("__place", 33))
+    sizes = placed.groupBy("__task").agg(F.count(F.lit(1)).alias("__n"))
+    starts = sizes.select("__task", (F.sum("__n").over(Window.orderBy("__task")) - F.col("__n")).alias("__start"))
+    within = F.col("__place") - F.shiftleft("__task", 33) + 1
+    return placed.join(F.broadcast(starts), "__task").withColumn(name, offset + F.col("__start") + within).drop("__task", "__place", "__start")

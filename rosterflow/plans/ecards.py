@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.answers import answer, option_field, question_text
+from rosterflow.functions.codes import LOCAL_DISTRICT_BY_FIRST_DIGIT
 from rosterflow.functions.dates import format_document_time, parse_wall_clock
 from rosterflow.functions.text import escape_html, safe_file_name, strip_tags
 from rosterflow.operators.ranking import least_per_key
+from rosterflow.operators.sets import union_distinct
 from rosterflow.session import run_folder
 from rosterflow.sources.surveys import ECARD_SURVEYS, new_complete_sessions
 from rosterflow.sources.tables import Tables
 
 FLOW = "ecard"
+DISTRICTS = [*LOCAL_DISTRICT_BY_FIRST_DIGIT.values()]
 FORMS = ["MEMBER", "DUES", "COPE"]
 EAST_CONTRACT = "Unit East eCard"
 
@@ -233,8 +236,9 @@ def digests(cards_with_urls: DataFrame) -> DataFrame:
 
 
 def notifications(states: DataFrame, valid: DataFrame) -> DataFrame:
-    """A send flag for every district; only districts with cards get a subject."""
-    districts = states.select("district").distinct()
+    """A send flag for every district of the union and of ``states``; only districts with cards get a subject."""
+    known = states.sparkSession.createDataFrame([(d,) for d in DISTRICTS], "district string")
+    districts = union_distinct(known, states.select("district"))
     counts = valid.groupBy("district").agg(F.count(F.lit(1)).alias("n"))
     out = districts.join(counts, "district", "left").select("district", F.coalesce("n", F.lit(0)).alias("card_count"))
     return out.select(
@@ -383,5 +387,5 @@ WITH v AS ({VALID_CARDS_SQL}),
 n AS (SELECT district, count(*) AS card_count FROM v GROUP BY district)
 SELECT d.district, coalesce(n.card_count, 0) > 0 AS status, coalesce(n.card_count, 0) AS card_count,
   CASE WHEN coalesce(n.card_count, 0) > 0 THEN 'New e-cards for ' || d.district END AS subject
-FROM (SELECT DISTINCT district FROM state_districts) d LEFT JOIN n ON n.district = d.district
+FROM (SELECT district FROM state_districts UNION SELECT unnest({DISTRICTS})) d LEFT JOIN n ON n.district = d.district
 """

@@ -23,16 +23,10 @@ def proper(s):
 def address(v):
     if v is None:
         return None
-    words = v.split(" ")
-    if len(words) > 1:
-        out = " ".join(w if w in ("NE", "NW", "SE", "SW", "AT&T") else proper(w) for w in words)
-    else:
-        out = proper(v)
-    if v.startswith("P.O. BOX"):
-        out = "P.O. Box" + out[8:]
-    elif v.startswith("PO BOX"):
-        out = "PO Box" + out[6:]
-    return out
+    words = proper(v).split(" ")
+    capitals = {"At&t": "AT&T"} | ({w: w.upper() for w in ("Ne", "Nw", "Se", "Sw")} if len(words) > 1 else {})
+    out = " ".join(capitals.get(w, w) for w in words)
+    return "P" + out[1:].replace("o", "O", 1) if out.startswith(("Po Box", "P.o. Box")) else out
 
 
 def title(v):

@@ -21,7 +21,7 @@ def test_proper_case(spark, value, want):
 @pytest.mark.parametrize("value,want", [
     ("123 NE 5TH ST", "123 NE 5th St"), ("MAIN ST SW", "Main St SW"), ("P.O. BOX 9", "P.O. Box 9"),
     ("PO BOX 12", "PO Box 12"), ("NE", "Ne"), ("1 AT&T WAY", "1 AT&T Way"), ("NE MAIN ST", "NE Main St"),
-    ("11901 Ne Hill Ct", "11901 Ne Hill Ct"),
+    ("7996 Sw Ridge Ave", "7996 SW Ridge Ave"), ("5 sw RD", "5 sw Rd"), ("P.o. BOX 9", "P.O. Box 9"), ("AT&T", "AT&T"),
 ])
 def test_address_case(spark, value, want):
     assert one(spark, text.address_case, value) == want
