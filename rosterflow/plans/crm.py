@@ -190,8 +190,9 @@ def link_ids(links: DataFrame, directory: DataFrame) -> tuple[DataFrame, DataFra
 
 
 def ended_connections(links: DataFrame, directory: DataFrame, connections: DataFrame) -> DataFrame:
-    """Ended links with every CRM connection (``hrefs``) of the person to the old site, and ``status``."""
-    listed = connections.select("crm_id", F.transform("connections", lambda c: F.struct(
+    """Ended links with every CRM connection (``hrefs``) of the person to the old site that is still active, and ``status``."""
+    active = F.filter("connections", lambda c: ~F.coalesce(c["inactive"], F.lit(False)))
+    listed = connections.select("crm_id", F.transform(active, lambda c: F.struct(
         c["site_crm_id"].alias("person_id"), c["connection_id"].alias("href"))).alias("connections"))
     return match_edges(link_ids(links, directory)[0], listed)
 
@@ -466,29 +467,6 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
     return out, roster
 
 
-def sync_home_addresses(spark: SparkSession, root: str, folder: str,
-                        send: Callable[[str, str, str, str, str], tuple[int, str]]) -> DataFrame:
-    """Send the period's home address changes to the CRM and record the ids it
-    assigns to inserts.
-
-    Writes under ``folder``: ``rejects`` (rows that cannot be sent, with their
-    reasons), ``changes``, ``outbox``, ``outcomes`` and ``address_crosswalk``,
-    the crosswalk with the ids of accepted inserts appended. The reply's
-    ``id`` is the assigned address id. Returns the change set."""
-    t = Tables(spark, root)
-    roster = t.barg_rows
-    people.address_rejects(people.address_diff(roster)).write.mode("errorifexists").parquet(f"{folder}/rejects")
-    people.address_changes(roster, t.address_crosswalk).write.mode("errorifexists").parquet(f"{folder}/changes")
-    changes = spark.read.parquet(f"{folder}/changes")
-    run_id = folder.rstrip("/").rsplit("/", 1)[-1]
-    build_outbox({"address_changes": changes}, roster, run_id).write.mode("errorifexists").parquet(f"{folder}/outbox")
-    deliver(spark.read.parquet(f"{folder}/outbox"), send).write.mode("errorifexists").parquet(f"{folder}/outcomes")
-    replies = reply_fields(spark.read.parquet(f"{folder}/outcomes"), {"address_id": "$.id"})
-    people.record_inserted_ids(t.address_crosswalk, people.inserted_address_ids(changes, replies)).write.mode(
-        "errorifexists").parquet(f"{folder}/address_crosswalk")
-    return changes
-
-
 # Entry points over a tables folder.
 
 def end_site_links(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rosterflow.functions.codes import LISTED_UNITS, is_active_status, member_class, prefix_id, status_head
 from rosterflow.functions.dates import period_from_file
@@ -15,6 +14,7 @@ from rosterflow.operators.sites import union_rows
 from rosterflow.operators.snapshots import current_snapshot
 from rosterflow.plans.people import PERSON_PREFIX
 from rosterflow.session import run_folder
+from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.tables import Tables
 
 REFRESH_COLUMNS = ["id", "firstname", "lastname", "statusname", "member_status", "empid"]
@@ -109,60 +109,53 @@ def membership_counts_by_local(roster: DataFrame, members: DataFrame) -> DataFra
     return out
 
 
-def write_history(rows: DataFrame, path: str) -> None:
-    """Overwrite the months present in ``rows`` (dynamic partition overwrite),
-    so a rerun replaces its month instead of appending it twice."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(path)
+# Entry points over a tables folder. ``store`` names the folder in which the
+# baseline and the history are maintained from run to run; without it a run
+# starts from the given tables.
 
+def _refresh_baseline(spark: SparkSession, root: str, store: str | None) -> tuple[DataFrame, DataFrame]:
+    """The refresh table, which becomes the baseline of the next run, and what changed against the last one."""
+    t, folder = Tables(spark, root), run_folder(spark, "member_statuses")
+    table = StoredTable(spark, f"{store or folder}/status_baseline")
+    refresh = table.stage(status_refresh(t.barg_rows, t.member_statuses).select(*REFRESH_COLUMNS))
+    status_changes(refresh, table.current(t.status_baseline.select(*REFRESH_COLUMNS))).write.parquet(f"{folder}/changes")
+    table.publish()
+    return refresh, spark.read.parquet(f"{folder}/changes")
 
-def read_history(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The stored history with the columns of ``schema``, which also hold when no row or no month was written."""
-    return spark.read.schema(schema).parquet(path)
 
+def member_status_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """All statuses to send, published as the next baseline after the change set is built."""
+    return _refresh_baseline(spark, root, store)[0]
 
-# Entry points over a tables folder.
 
-def member_status_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Build the refresh table, store what changed against the baseline, then copy the table over it."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "member_status_refresh")
-    status_refresh(t.barg_rows, t.member_statuses).write.mode("overwrite").parquet(f"{folder}/status_refresh")
-    refresh = spark.read.parquet(f"{folder}/status_refresh")
-    status_changes(refresh, t.status_baseline).write.parquet(f"{folder}/status_changes")
-    refresh.write.mode("overwrite").parquet(f"{folder}/status_baseline")
-    return refresh.select(*REFRESH_COLUMNS)
-
-
-def member_status_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Change set against the previous baseline; the refresh then becomes the baseline."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "member_status_changes")
-    status_refresh(t.barg_rows, t.member_statuses).write.mode("overwrite").parquet(f"{folder}/status_refresh")
-    refresh = spark.read.parquet(f"{folder}/status_refresh")
-    changes = status_changes(refresh, t.status_baseline)
-    changes.write.mode("overwrite").parquet(f"{folder}/changes")
-    refresh.write.mode("overwrite").parquet(f"{folder}/status_baseline")
-    return spark.read.parquet(f"{folder}/changes")
+def member_status_changes(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Statuses that the last baseline lacks; all current ones then become the baseline."""
+    return _refresh_baseline(spark, root, store)[1]
 
 
 def member_status_classes(spark: SparkSession, root: str) -> DataFrame:
     return status_classes(Tables(spark, root).member_statuses)
 
 
-def membership_history_month(spark: SparkSession, root: str) -> DataFrame:
+def _store_months(spark: SparkSession, rows: DataFrame, store: str | None) -> DataFrame:
+    """Replace the months of ``rows`` in the history and leave all others."""
+    table = StoredTable(spark, f"{store or run_folder(spark, 'membership')}/history")
+    stored = table.stage_parts(rows, "date")
+    table.publish()
+    return stored
+
+
+def membership_history_month(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current snapshot's month of the history, which replaces the one of an earlier run."""
     t = Tables(spark, root)
-    path = run_folder(spark, "membership_history") + "/history"
-    rows = history_month(t.barg_rows, t.member_statuses).select(*HISTORY_COLUMNS)
-    write_history(rows, path)
-    return read_history(spark, path, rows.schema)
+    return _store_months(spark, history_month(t.barg_rows, t.member_statuses).select(*HISTORY_COLUMNS), store)
 
 
-def membership_history_backfill(spark: SparkSession, root: str) -> DataFrame:
+def membership_history_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every month of the history, rebuilt."""
     t = Tables(spark, root)
-    path = run_folder(spark, "membership_history_backfill") + "/history"
-    rows = history_rows(t.barg_rows, t.member_statuses).select("date", "empid", "unionlocal", "id", "statusname", "member_status")
-    write_history(rows, path)
-    return read_history(spark, path, rows.schema)
+    rows = history_rows(t.barg_rows, t.member_statuses)
+    return _store_months(spark, rows.select("date", "empid", "unionlocal", "id", "statusname", "member_status"), store)
 
 
 def membership_by_local(spark: SparkSession, root: str) -> DataFrame:

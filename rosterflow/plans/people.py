@@ -171,29 +171,6 @@ def terminations(roster: DataFrame) -> DataFrame:
     return gone.select(prefix_id("empid", PERSON_KEY_PREFIX).alias("empid"), F.lit("Inactive").alias("status"))
 
 
-ADDRESS_ID_PREFIX = "addr_"
-
-
-def inserted_address_ids(changes: DataFrame, replies: DataFrame) -> DataFrame:
-    """(person_key, interact_id) of the inserts the CRM accepted.
-
-    ``replies`` holds ``entity_key`` (the person key) and the ``address_id``
-    the CRM assigned; the crosswalk stores it behind its 5-character prefix."""
-    inserts = changes.filter(F.col("action") == "insert").select("person_key").distinct()
-    assigned = replies.filter(F.col("address_id").isNotNull()).select(
-        F.col("entity_key").alias("person_key"), F.concat(F.lit(ADDRESS_ID_PREFIX), "address_id").alias("interact_id"))
-    return inserts.join(assigned, "person_key")
-
-
-def record_inserted_ids(crosswalk: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """Crosswalk rows for address ids the CRM assigned to inserts.
-
-    ``outcomes`` holds ``person_key`` and the returned ``interact_id`` of each
-    successful insert."""
-    new = outcomes.filter(F.col("interact_id").isNotNull()).select("interact_id", F.col("person_key").alias("custom_id_1"))
-    return crosswalk.select("interact_id", "custom_id_1").unionByName(new)
-
-
 # Entry points over a tables folder.
 
 def person_changes_job(spark: SparkSession, root: str) -> DataFrame:
@@ -206,15 +183,6 @@ def dues_only_people_job(spark: SparkSession, root: str) -> DataFrame:
     return dues_only_people(t.dues_lines, t.barg_rows)
 
 
-def home_address_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Address change set; reject rows go to a quarantine table of the run.
-    Delivery and the crosswalk update are in ``crm.sync_home_addresses``."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "home_address_changes")
-    address_rejects(address_diff(t.barg_rows)).write.mode("overwrite").parquet(f"{folder}/rejects")
-    return address_changes(t.barg_rows, t.address_crosswalk)
-
-
 def roster_terminations(spark: SparkSession, root: str) -> DataFrame:
     return terminations(Tables(spark, root).barg_rows)
 

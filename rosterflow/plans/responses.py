@@ -14,6 +14,7 @@ from rosterflow.session import run_folder
 from rosterflow.sources.surveys import (
     COMPLETE, ECARD_SURVEYS, SIGNUP_SURVEY, distinct_documents, ledger_keys, parse_responses, scan_responses,
 )
+from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.tables import Tables
 
 CONSENT_QUESTIONS = ["101", "167", "162", "68", "131", "138"]
@@ -115,11 +116,12 @@ def response_ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
     return reconcile(t.survey_responses, t.response_ledger)
 
 
-def ledger_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Write the compacted ledger as a new version and return it."""
-    path = run_folder(spark, "ledger_compaction") + "/response_ledger"
-    compact_ledger(Tables(spark, root).response_ledger).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def ledger_compaction(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the compacted ledger, which the next run over ``store`` reads, and return it."""
+    table = StoredTable(spark, f"{store or run_folder(spark, 'ledger_compaction')}/response_ledger")
+    compacted = table.stage(compact_ledger(table.current(Tables(spark, root).response_ledger)))
+    table.publish()
+    return compacted
 
 
 def late_response_report(spark: SparkSession, root: str) -> DataFrame:

@@ -141,35 +141,6 @@ def test_reply_fields(spark):
     assert got == {"EMP-1": ("c1", "i1"), "EMP-2": (None, None), "EMP-4": (None, None)}
 
 
-def test_sync_home_addresses_records_insert_ids(spark, sf01, tmp_path):
-    from rosterflow.plans import people
-    from rosterflow.sources.tables import Tables
-
-    failing = set()
-
-    def send(step, method, key, payload, outbox_id):
-        # A made-up CRM: every address gets id n<key digits>; one chosen key is refused.
-        if key in failing:
-            return 500, '{"error": "refused"}'
-        return 201, json.dumps({"id": "n" + key.rsplit("-", 1)[-1]})
-
-    t = Tables(spark, sf01)
-    changes = people.address_changes(t.barg_rows, t.address_crosswalk)
-    inserts = sorted(r["person_key"] for r in changes.filter("action = 'insert'").collect())
-    assert inserts and changes.filter("action = 'replace'").count() > 0
-    failing.add(inserts[0])
-    folder = str(tmp_path / "addresses")
-    got = crm.sync_home_addresses(spark, sf01, folder, send)
-    assert got.count() == changes.count()
-    crosswalk = spark.read.parquet(f"{folder}/address_crosswalk")
-    added = crosswalk.join(t.address_crosswalk, ["interact_id", "custom_id_1"], "left_anti").collect()
-    assert sorted((r["custom_id_1"], r["interact_id"]) for r in added) == [
-        (k, "addr_n" + k.rsplit("-", 1)[-1]) for k in inserts[1:]]
-    outcomes = spark.read.parquet(f"{folder}/outcomes")
-    assert outcomes.count() == changes.count() and outcomes.filter("NOT success").count() == 1
-    assert spark.read.parquet(f"{folder}/rejects").count() > 0
-
-
 def test_end_site_links_writes_inactive_outbox(spark, sf01):
     from rosterflow.plans import edges
     from rosterflow.sources.tables import Tables
@@ -198,6 +169,6 @@ def test_links_go_out_with_crm_ids_and_in_order(spark, tmp_path):
     outbox = crm.build_outbox(sendable, roster, "run")
     sent = sorted((r.step_no, json.loads(r.payload)) for r in outbox.filter("step_no = 10").collect())
     assert sent == [(10, {"person": "p1", "connection": {"person_id": "c1"}})]
-    assert sorted(json.loads(r.payload)["connection_id"] for r in outbox.filter("step_no = 9").collect()) == ["k1", "k2"]
+    assert sorted(json.loads(r.payload)["connection_id"] for r in outbox.filter("step_no = 9").collect()) == ["k1"]
     outcomes = crm.deliver_in_order(outbox, lambda step, method, key, payload, outbox_id: (200, outbox_id), str(tmp_path / "out"))
-    assert all(r.reply == r.outbox_id for r in outcomes.collect()) and outcomes.count() == 3
+    assert all(r.reply == r.outbox_id for r in outcomes.collect()) and outcomes.count() == 2

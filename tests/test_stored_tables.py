@@ -50,3 +50,20 @@ def test_a_run_replaces_only_its_own_parts(spark):
     stored = StoredTable(spark, path).read(months(("", 0)).schema)
     assert stored.columns == ["month", "n"]
     assert rows(stored) == [("05", 1), ("05", 2), ("06", 4), ("07", 5)]
+
+
+def test_member_jobs_replace_their_baseline_month_and_ledger(spark, sf01):
+    from rosterflow.plans import membership, responses
+    from rosterflow.sources.tables import Tables
+
+    store = run_folder(spark, "store")
+    assert membership.member_status_changes(spark, sf01, store).count() > 0
+    assert membership.member_status_changes(spark, sf01, store).count() == 0
+    month = membership.membership_history_month(spark, sf01, store)
+    assert month.columns == membership.HISTORY_COLUMNS
+    membership.membership_history_month(spark, sf01, store)
+    history = StoredTable(spark, f"{store}/history")
+    assert history.number == 2 and history.read(month.schema).count() == month.count()
+    once = responses.ledger_compaction(spark, sf01, store)
+    assert once.count() < Tables(spark, sf01).response_ledger.count()
+    assert rows(responses.ledger_compaction(spark, sf01, store)) == rows(once)
