@@ -84,7 +84,7 @@ def _local(doc, contract):
     return F.coalesce(east, answer(doc, "4/170"), answer(doc, "4/80"))
 
 
-def _status(form: str, consent):
+def form_status(form: str, consent):
     word = STATUS_WORD[form]
     return F.when(consent.isNull(), F.lit(None).cast("string")).when(
         consent == DECLINE_TEXT[form], F.lit(f"{word} DECLINED")
@@ -114,7 +114,7 @@ def new_cards(landed: DataFrame, ledger: DataFrame) -> DataFrame:
     flat = least_per_key(flat, ["session_id"], ["response_id"])
     return flat.select(
         "*",
-        *[_status(form, F.col(f"{form.lower()}_consent")).alias(f"{form.lower()}_status") for form in FORMS],
+        *[form_status(form, F.col(f"{form.lower()}_consent")).alias(f"{form.lower()}_status") for form in FORMS],
     )
 
 
