@@ -32,23 +32,19 @@ CELL_KEYS = [
 ]
 
 
-def in_unit_facts(facts: DataFrame, fmc_codes: DataFrame, states: DataFrame, start=HEADCOUNT_START) -> DataFrame:
-    """Facts since ``start`` inside the bargaining unit, with their district.
+def in_unit(facts: DataFrame, fmc_codes: DataFrame) -> DataFrame:
+    """Facts inside the bargaining unit.
 
     A fact is dropped only when its (code, reason) pair matches a unit row with
     ``in_barg_unit = false``; unmatched pairs and NULL flags stay."""
-    fmc = fmc_codes.select(
-        F.col("fmc_code").alias("__code"), F.col("fmc_reason_type").alias("__reason"), "in_barg_unit"
-    )
-    kept = (
-        facts.filter(F.col("date") >= F.lit(start))
-        .join(
-            fmc,
-            (F.col("fmc_code") == F.col("__code")) & (F.col("fmc_reason_type") == F.col("__reason")),
-            "left",
-        )
-        .filter(F.coalesce(F.col("in_barg_unit"), F.lit(True)))
-    )
+    fmc = fmc_codes.select(F.col("fmc_code").alias("__code"), F.col("fmc_reason_type").alias("__reason"), "in_barg_unit")
+    same_code = (F.col("fmc_code") == F.col("__code")) & (F.col("fmc_reason_type") == F.col("__reason"))
+    return facts.join(fmc, same_code, "left").filter(F.coalesce(F.col("in_barg_unit"), F.lit(True)))
+
+
+def in_unit_facts(facts: DataFrame, fmc_codes: DataFrame, states: DataFrame, start=HEADCOUNT_START) -> DataFrame:
+    """Facts since ``start`` inside the bargaining unit, with their district."""
+    kept = in_unit(facts.filter(F.col("date") >= F.lit(start)), fmc_codes)
     districts = states.select(F.col("state").alias("__state"), "district")
     return kept.join(districts, F.col("building_state") == F.col("__state"), "left")
 
