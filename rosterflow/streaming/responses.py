@@ -1,72 +1,74 @@
 """Emit each complete survey session once across runs.
 
-The landed responses are read as a file stream. Each micro-batch keeps its
-first-fetched response per session, drops sessions of the ledger and those
-emitted by earlier batches (the sink itself is the durable set of seen keys,
-so there is no state expiry and late rows still count), and writes the rest
-to ``<sink>/batch=<id>``. A replayed batch only reads batches before its own
-id, so it reproduces the same output."""
+The landed responses are read as a file stream. A state store remembers the
+sessions that have been seen, in the stream's checkpoint and without expiry, so
+late rows still count, a restart neither loses nor repeats a session, and no
+batch reads what earlier ones wrote. Keep the store in RocksDB
+(:data:`STATE_STORE`): it holds what does not fit into memory on disk."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import Any
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rosterflow.operators.ranking import least_per_key
 from rosterflow.session import run_folder
-from rosterflow.sources.tables import read_table
 from rosterflow.sources.surveys import COMPLETE, ledger_keys, parse_responses
+from rosterflow.sources.tables import read_table
 
 OUTPUT_COLUMNS = ["survey_id", "session_id", "response_id", "first_fetched_at"]
+OUTPUT_SCHEMA = "survey_id long, session_id string, response_id long, first_fetched_at timestamp_ntz"
 LANDED_SCHEMA = "survey_id long, survey_title string, page int, fetched_at timestamp_ntz, response_json string"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A batch then uploads only what it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def first_fetch_per_session(batch: DataFrame) -> DataFrame:
-    parsed = parse_responses(batch).filter((F.col("status") == COMPLETE) & F.col("session_id").isNotNull())
-    rows = parsed.select("session_id", F.col("fetched_at").alias("first_fetched_at"), "response_id", "survey_id")
-    return least_per_key(rows, ["session_id"], ["first_fetched_at", "response_id"])
-
+def first_fetch(key: tuple[Any, ...], fetches: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+    """The first fetch of a session that has not been seen before (of equal times the lowest response id)."""
+    best = None
+    for rows in fetches:
+        if not seen.exists:
+            best = pd.concat([best, rows]).sort_values(["first_fetched_at", "response_id"]).head(1)
+    if best is not None:
+        seen.update((True,))
+        yield best[OUTPUT_COLUMNS]
 
-def emitted_before(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
-    """Sessions written by batches before ``batch_id`` (partition pruning on ``batch``)."""
-    return spark.read.parquet(sink).filter(F.col("batch") < batch_id).select("session_id")
 
-
-def init_sink(spark: SparkSession, sink: str) -> None:
-    """Give the sink an empty ``batch=-1`` part so it can always be read."""
-    empty = spark.createDataFrame([], "survey_id long, session_id string, response_id long, first_fetched_at timestamp_ntz")
-    empty.write.mode("overwrite").parquet(f"{sink}/batch=-1")
-
-
-def write_batch(batch: DataFrame, batch_id: int, ledger: DataFrame, sink: str) -> None:
-    spark = batch.sparkSession
-    candidates = first_fetch_per_session(batch).join(ledger_keys(ledger, None), "session_id", "left_anti")
-    candidates = candidates.join(emitted_before(spark, sink, batch_id), "session_id", "left_anti")
-    candidates.select(*OUTPUT_COLUMNS).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+def new_sessions(landed: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Complete sessions of a stream that the ledger lacks, once each."""
+    complete = parse_responses(landed).filter(f"status = '{COMPLETE}' AND session_id IS NOT NULL")
+    rows = complete.withColumnRenamed("fetched_at", "first_fetched_at").select(*OUTPUT_COLUMNS)
+    return rows.join(ledger_keys(ledger, None), "session_id", "left_anti").groupBy("session_id").applyInPandasWithState(
+        first_fetch, OUTPUT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def start(spark: SparkSession, landing: str, ledger: DataFrame, sink: str, checkpoint: str,
           files_per_batch: int = 1, available_now: bool = True):
     """Start the stream over the landing folder (or file glob) and return the query."""
-    init_sink(spark, sink)
-    stream = (
-        spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
-    )
-    writer = stream.writeStream.foreachBatch(lambda df, i: write_batch(df, i, ledger, sink)).option(
-        "checkpointLocation", checkpoint
-    )
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    landed = spark.readStream.schema(LANDED_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    writer = new_sessions(landed, ledger).writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select(*OUTPUT_COLUMNS)
+    """What the stream has emitted; files of unfinished batches are left out."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(sink)
+
 
+def new_response_stream(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the stream over the landed responses of ``root`` until all are read, and return every session it has emitted.
 
-def new_response_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the stream once over the landed responses of ``root`` (all files
-    available now) and return every session it has emitted."""
-    folder = run_folder(spark, "new_response_stream")
+    ``store`` names the folder of its output and checkpoint, from which a later run goes on."""
+    folder = store or run_folder(spark, "new_response_stream")
     ledger = read_table(spark, root, "response_ledger")
     q = start(spark, f"{root.rstrip('/')}/survey_response[s].parquet", ledger, f"{folder}/sink", f"{folder}/checkpoint")
     q.awaitTermination()
