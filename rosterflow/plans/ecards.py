@@ -9,16 +9,24 @@ and it gathers pre-rendered text blocks of that district's new cards."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from hashlib import sha256
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.answers import answer, option_field, question_text
 from rosterflow.functions.codes import LOCAL_DISTRICT_BY_FIRST_DIGIT
 from rosterflow.functions.dates import format_document_time, parse_wall_clock
+from rosterflow.functions.pdf import text_pdf
 from rosterflow.functions.text import escape_html, safe_file_name, strip_tags
 from rosterflow.operators.ranking import least_per_key
 from rosterflow.operators.sets import union_distinct
 from rosterflow.session import run_folder
+from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.surveys import ECARD_SURVEYS, new_complete_sessions
 from rosterflow.sources.tables import Tables
 
@@ -151,8 +159,8 @@ def form_statuses(valid: DataFrame) -> DataFrame:
 
 
 def documents(valid: DataFrame) -> DataFrame:
-    """Three document rows per card: ``form``, ``doc_name``, ``title`` and
-    ``markup`` (HTML with every value escaped), plus ``content`` bytes."""
+    """Three document rows per card: ``form``, ``doc_name``, ``title``, ``markup``
+    (HTML with every value escaped) and ``paragraphs`` (the same as plain text)."""
     entries = []
     for form, fields in FORM_FIELDS.items():
         p = form.lower()
@@ -173,27 +181,63 @@ def documents(valid: DataFrame) -> DataFrame:
                      escape_html(F.coalesce(F.col(column), F.lit(""))), F.lit("</strong></p>"))
             for label, column in shown.items()
         ]
+        plain = F.array(*[F.concat(F.lit(f"{label.replace('_', ' ').capitalize()}: "), F.coalesce(F.col(column), F.lit(""))) for label, column in shown.items()])
         markup = F.concat(F.lit(f"<html><head><title>{TITLES[form]}</title></head><body><h1>{TITLES[form]}</h1>"), *paragraphs, F.lit("</body></html>"))
         entries.append(F.struct(
             F.lit(form).alias("form"), name.alias("doc_name"), F.lit(TITLES[form]).alias("title"), markup.alias("markup"),
+            plain.alias("paragraphs"),
         ))
-    docs = valid.select("session_id", F.inline(F.array(*entries)))
-    return docs.withColumn("content", F.encode("markup", "UTF-8"))
+    return valid.select("session_id", F.inline(F.array(*entries)))
 
 
-def document_url(base_url: str, session_id, doc_name):
+def document_url(base_url: str, *parts):
     """Download link of a stored document."""
     # url_encode is for form data, where a blank is "+"; in a path it is "%20".
-    session_id, doc_name = (F.replace(F.url_encode(part), F.lit("+"), F.lit("%20")) for part in (session_id, doc_name))
-    return F.concat(F.lit(base_url.rstrip("/") + "/"), session_id, F.lit("/"), doc_name)
+    encoded = (F.replace(F.url_encode(part), F.lit("+"), F.lit("%20")) for part in parts)
+    return F.concat_ws("/", F.lit(base_url.rstrip("/")), *encoded)
+
+
+def file_name(doc_name):
+    """``doc_name`` as a file's name; most stores allow 255 bytes, so a longer one ends in a digest."""
+    short = F.concat(F.substring(doc_name, 1, 40), F.lit("-"), F.sha2(doc_name, 256), F.lit(".pdf"))
+    return F.when(F.octet_length(doc_name) > 255, short).otherwise(doc_name)
+
+
+DOCUMENT_LINKS = "session_id string, form string, doc_name string, title string, markup string, url string, sha256 string"
 
 
-def store_documents(docs: DataFrame, path: str, base_url: str) -> DataFrame:
-    """Store documents as Parquet rows with binary content and return
-    (session_id, form, doc_name, url). Rerunning a store writes a new folder."""
-    stored = docs.withColumn("url", document_url(base_url, F.col("session_id"), F.col("doc_name")))
-    stored.write.mode("errorifexists").parquet(path)
-    return docs.sparkSession.read.parquet(path).select("session_id", "form", "doc_name", "url")
+def store_documents(docs: DataFrame, folder: str, links: str, base_url: str | None = None,
+                    render: Callable[[str, list[str]], bytes] = text_pdf) -> DataFrame:
+    """Write each document to a file of its own under ``folder`` and return the table of their links.
+
+    Tasks write files with ``render(title, paragraphs)``; a task that runs again
+    replaces its files by equal ones. The links are stored at ``links`` and
+    appear there only when all files are written, so every link opens. Under
+    ``base_url`` (by default the folder itself) documents can be downloaded.
+    Documents without a name are not stored."""
+    base = base_url or (folder if "://" in folder else f"file://{folder}")
+    name = file_name(F.col("doc_name"))
+    rows = docs.filter("session_id IS NOT NULL AND doc_name IS NOT NULL").select(
+        "session_id", "form", "doc_name", "title", "markup", document_url(base, F.col("session_id"), name).alias("url"), "paragraphs",
+        F.concat_ws("/", safe_file_name("session_id"), name).alias("file"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(folder)
+        for batch in batches:
+            digests = []
+            for title, paragraphs, file in zip(*(batch.column(c).to_pylist() for c in ("title", "paragraphs", "file")), strict=True):
+                data, path = render(title, paragraphs), f"{root}/{file}"
+                store.create_dir(path.rsplit("/", 1)[0])
+                # Renamed when complete, so that no reader meets half a document.
+                draft = f"{path.rsplit('/', 1)[0]}/{uuid.uuid4().hex}.draft"
+                with store.open_output_stream(draft) as out:
+                    out.write(data)
+                store.move(draft, path)
+                digests.append(sha256(data).hexdigest())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(digests, pa.string())], [*batch.schema.names[:6], "sha256"])
+
+    rows.mapInArrow(run, DOCUMENT_LINKS).write.parquet(links)
+    return docs.sparkSession.read.schema(DOCUMENT_LINKS).parquet(links)
 
 
 def attach_urls(valid: DataFrame, stored: DataFrame) -> DataFrame:
@@ -256,7 +300,7 @@ def run_output(flags: DataFrame, district_digests: DataFrame) -> DataFrame:
     ).alias("output"))
 
 
-def run_ecards(landed: DataFrame, ledger: DataFrame, states: DataFrame, folder: str, base_url: str) -> dict[str, str]:
+def run_ecards(landed: DataFrame, ledger: DataFrame, states: DataFrame, folder: str, base_url: str | None = None) -> dict[str, str]:
     """The whole e-card run; returns the paths it wrote.
 
     Order: quarantine rejects, store documents, write the cards with URLs, the
@@ -265,12 +309,12 @@ def run_ecards(landed: DataFrame, ledger: DataFrame, states: DataFrame, folder:
     repeats the run."""
     spark = landed.sparkSession
     valid, rejects = split_cards(new_cards(landed, ledger), states)
-    paths = {k: f"{folder}/{k}" for k in ["cards", "rejects", "documents", "cards_with_urls", "digests",
+    paths = {k: f"{folder}/{k}" for k in ["cards", "rejects", "documents", "links", "cards_with_urls", "digests",
                                           "notifications", "run_output", "response_ledger"]}
     valid.write.parquet(paths["cards"])
     rejects.write.parquet(paths["rejects"])
     cards = spark.read.parquet(paths["cards"])
-    stored = store_documents(documents(cards), paths["documents"], base_url)
+    stored = store_documents(documents(cards), paths["documents"], paths["links"], base_url)
     attach_urls(cards, stored).write.parquet(paths["cards_with_urls"])
     with_urls = spark.read.parquet(paths["cards_with_urls"])
     digests(with_urls).write.parquet(paths["digests"])
@@ -301,25 +345,27 @@ def ecard_document_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ecard_documents_render(spark: SparkSession, root: str) -> DataFrame:
-    """Render the documents of every valid new session and store them."""
+    """Render the documents of every valid new session and store each as a file."""
     folder = run_folder(spark, "ecard_documents")
-    docs = documents(_valid(spark, root))
-    store_documents(docs, f"{folder}/documents", f"file://{folder}/documents")
-    return spark.read.parquet(f"{folder}/documents").select("session_id", "form", "doc_name", "title", "markup", "url")
+    return store_documents(documents(_valid(spark, root)), f"{folder}/documents", f"{folder}/links")
 
 
 def ecard_document_store(spark: SparkSession, root: str) -> DataFrame:
     """Store documents and return each card with its three URLs."""
     folder = run_folder(spark, "ecard_store")
     valid = _valid(spark, root)
-    stored = store_documents(documents(valid), f"{folder}/documents", f"file://{folder}/documents")
+    stored = store_documents(documents(valid), f"{folder}/documents", f"{folder}/links")
     return attach_urls(valid, stored).select("session_id", "district", "member_url", "dues_url", "cope_url")
 
 
-def _run(spark: SparkSession, root: str) -> dict[str, str]:
-    t = Tables(spark, root)
-    folder = run_folder(spark, "ecards")
-    return run_ecards(t.survey_responses, t.response_ledger, t.state_districts, folder, f"file://{folder}/documents")
+def _run(spark: SparkSession, root: str, store: str | None = None) -> dict[str, str]:
+    """Run the job on sessions that the ledger of ``store`` (or the given one) lacks, and publish the new ledger last."""
+    t, folder = Tables(spark, root), run_folder(spark, "ecards")
+    ledger = StoredTable(spark, f"{store or folder}/ledger")
+    paths = run_ecards(t.survey_responses, ledger.current(t.response_ledger), t.state_districts, folder)
+    ledger.adopt(paths["response_ledger"])
+    ledger.publish()
+    return paths
 
 
 def ecard_forms(spark: SparkSession, root: str) -> DataFrame:

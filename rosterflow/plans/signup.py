@@ -17,6 +17,7 @@ from rosterflow.functions.text import proper_case, strip_ws
 from rosterflow.operators.ranking import least_per_key
 from rosterflow.session import run_folder
 from rosterflow.sources.exports import export_csv
+from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.surveys import SIGNUP_SURVEY, ledger_keys, new_complete_sessions
 from rosterflow.sources.tables import Tables
 
@@ -125,23 +126,27 @@ def _signups(spark: SparkSession, root: str) -> DataFrame:
     return new_signups(t.survey_responses, t.response_ledger)
 
 
-def _run(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Run the whole intake (exports, then the new ledger version); the
-    sign-ups it handled and the ledger rows it appended."""
-    t = Tables(spark, root)
-    folder = run_folder(spark, "signup_intake")
+def _run(spark: SparkSession, root: str, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Run the whole intake on sessions that the ledger of ``store`` (or the given
+    one) lacks; the sign-ups it handled and the ledger rows it appended. The new
+    ledger is published last."""
+    t, folder = Tables(spark, root), run_folder(spark, "signup_intake")
+    table = StoredTable(spark, f"{store or folder}/ledger")
+    ledger = table.current(t.response_ledger)
     appended = run_signup_intake(
-        t.survey_responses, t.response_ledger, [f"{folder}/exports", f"{folder}/archive"],
+        t.survey_responses, ledger, [f"{folder}/exports", f"{folder}/archive"],
         dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0), f"{folder}/response_ledger",
         work_dir=f"{folder}/work",
     )
-    schema = new_signups(t.survey_responses, t.response_ledger).schema
+    table.adopt(f"{folder}/response_ledger")
+    table.publish()
+    schema = new_signups(t.survey_responses, ledger).schema
     return spark.read.schema(schema).parquet(f"{folder}/work/signups"), appended
 
 
-def signup_intake_entities(spark: SparkSession, root: str) -> DataFrame:
+def signup_intake_entities(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Run the intake and return the person rows it exported."""
-    return entities(_run(spark, root)[0]).select(*ENTITY_COLUMNS)
+    return entities(_run(spark, root, store)[0]).select(*ENTITY_COLUMNS)
 
 
 def signup_intake_info(spark: SparkSession, root: str) -> DataFrame:

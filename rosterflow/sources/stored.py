@@ -53,6 +53,10 @@ class StoredTable:
         rows.write.parquet(self.staged[part])
         return self.spark.read.schema(rows.schema).parquet(self.staged[part])
 
+    def adopt(self, folder: str, part: str = WHOLE) -> None:
+        """Stage rows that a job has already written to ``folder``."""
+        self.staged[part] = folder
+
     def stage_parts(self, rows: DataFrame, column: str) -> DataFrame:
         """Store ``rows`` with one part for each value of ``column``; parts without rows stay as they are."""
         folder = f"{self.path}/data/{uuid.uuid4().hex}"

@@ -67,3 +67,11 @@ def test_member_jobs_replace_their_baseline_month_and_ledger(spark, sf01):
     once = responses.ledger_compaction(spark, sf01, store)
     assert once.count() < Tables(spark, sf01).response_ledger.count()
     assert rows(responses.ledger_compaction(spark, sf01, store)) == rows(once)
+
+
+def test_signups_are_imported_once(spark, sf01):
+    from rosterflow.plans import signup
+
+    store = run_folder(spark, "store")
+    assert signup.signup_intake_entities(spark, sf01, store).count() > 0
+    assert signup.signup_intake_entities(spark, sf01, store).count() == 0
