@@ -53,7 +53,7 @@ def earlier_snapshots(df: DataFrame, version: str = "file") -> DataFrame:
 
 def same_period(df: DataFrame, anchor: Column, version: str = "file", width: int = 4) -> DataFrame:
     """Rows whose version starts with the first ``width`` characters of ``anchor``."""
-    return df.filter(F.substring(F.col(version), 1, width) == F.substring(anchor, 1, width))
+    return df.filter(F.col(version).startswith(F.substring(anchor, 1, width)))
 
 
 def diff_versions(df: DataFrame, cols: list[str], version: str = "file",

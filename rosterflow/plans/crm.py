@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.ranking import least_per_key
@@ -20,6 +20,7 @@ from rosterflow.operators.sets import union_by_name
 from rosterflow.operators.snapshots import current_version
 from rosterflow.plans import edges, membership, people, signup, sites
 from rosterflow.session import run_folder
+from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.tables import Tables
 
 # Field map of the sign-up campaign: export columns to CRM person fields and
@@ -49,6 +50,8 @@ SIGNUP_FIELD_MAP = {
                             "note_col": "social_media_tag_twitter"},
                 "auth_card": {"name": "Authorization Card", "section": "Membership", "type": "date",
                               "note_col": "date_signed"},
+                "home_addr": {"name": "Home Address", "section": "Contact", "type": "address",
+                              "city": "home_city", "state": "home_state", "zip": "home_zip"},
             },
         },
     }
@@ -75,19 +78,25 @@ def map_entity_fields(df: DataFrame, field_map: dict, campaign: str) -> DataFram
     )
 
 
+# What an address tag holds besides its street.
+ADDRESS_PARTS = ["city", "state", "zip", "lat", "lon"]
+
+
 def map_tag_fields(df: DataFrame, field_map: dict, campaign: str) -> DataFrame:
-    """One row per (person, tag) with a value: section, field, type, value and note."""
+    """One row per (person, tag) with a value: section, field, type, value, note and,
+    for tags of type ``address`` (whose value is the street), the rest of the address."""
     spec = campaign_fields(field_map, campaign)
     ident = spec["id"]
     tags = []
     for column, tag in spec.get("info", {}).items():
         if column not in df.columns:
             continue
-        note = tag.get("note_col")
+        named = lambda part, tag=tag: F.col(tag[part]).cast("string") if tag.get(part) in df.columns else F.lit(None).cast("string")
         tags.append(F.struct(
             F.lit(tag["section"]).alias("section"), F.lit(tag["name"]).alias("field"), F.lit(tag["type"]).alias("type"),
             F.col(column).cast("string").alias("value"),
-            (F.col(note).cast("string") if note and note in df.columns else F.lit(None).cast("string")).alias("note"),
+            named("note_col").alias("note"),
+            F.when(F.lit(tag["type"] == "address"), F.struct(*[named(part).alias(part) for part in ADDRESS_PARTS])).alias("address"),
         ))
     rows = df.select(F.concat(F.lit(ident["ab_type"] + ":"), F.col(ident["column"])).alias("match_id"),
                      F.inline(F.array(*tags)))
@@ -125,12 +134,19 @@ def validate_import(df: DataFrame, rules: dict) -> DataFrame:
     return df.withColumn("errors", F.array_compact(F.array(*checks)))
 
 
-def import_decision(checked: DataFrame) -> DataFrame:
-    """One row: rows, rejected rows, and whether the import may go ahead."""
-    return checked.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.size("errors") > 0).alias("rejected"),
-    ).withColumn("allowed", F.col("rejected") == 0)
+def publish_import(checked: DataFrame, table: StoredTable, rejects: str) -> bool:
+    """Store the rows of :func:`validate_import` and publish them as ``table`` only if none has errors.
+
+    Rows are counted while they are written. An import with errors leaves the
+    table as it was and lists its bad rows at ``rejects``."""
+    counts = Observation()
+    table.stage(checked.observe(counts, F.count_if(F.size("errors") > 0).alias("rejected")).drop("errors"))
+    if counts.get["rejected"]:
+        table.staged.clear()
+        checked.filter(F.size("errors") > 0).write.parquet(rejects)
+        return False
+    table.publish()
+    return True
 
 
 def missing_tag_values(tags: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -494,18 +510,20 @@ def crm_field_mapping(spark: SparkSession, root: str) -> DataFrame:
     exports = _signup_exports(spark, root)
     people_rows = map_entity_fields(exports, SIGNUP_FIELD_MAP, "signup")
     tags = map_tag_fields(exports, SIGNUP_FIELD_MAP, "signup").groupBy("match_id").agg(
-        F.sort_array(F.collect_list(F.struct("section", "field", "type", "value", "note"))).alias("tags"))
+        F.sort_array(F.collect_list(F.struct("section", "field", "type", "value", "note", "address"))).alias("tags"))
     return people_rows.join(tags, "match_id", "left")
 
 
-def crm_import_validation(spark: SparkSession, root: str) -> DataFrame:
-    """The sign-up person import checked against its field rules; each row has
-    its errors and whether the whole import may go ahead."""
-    t = Tables(spark, root)
-    checked = validate_import(signup.entities(signup.new_signups(t.survey_responses, t.response_ledger)),
-                              SIGNUP_IMPORT_RULES)
-    allowed = import_decision(checked).select("allowed").scalar()
-    return checked.select("session_id", "errors", (F.size("errors") == 0).alias("valid"), allowed.alias("import_allowed"))
+def crm_import_validation(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Publish the sign-up person import if it keeps its field rules; each row has
+    its errors and whether the whole import went ahead."""
+    t, folder = Tables(spark, root), run_folder(spark, "crm_import")
+    rows = signup.entities(signup.new_signups(t.survey_responses, t.response_ledger))
+    checked = validate_import(rows, SIGNUP_IMPORT_RULES)
+    checked.write.parquet(f"{folder}/checked")
+    checked = spark.read.schema(checked.schema).parquet(f"{folder}/checked")
+    allowed = publish_import(checked, StoredTable(spark, f"{store or folder}/people_import"), f"{folder}/rejects")
+    return checked.select("session_id", "errors", (F.size("errors") == 0).alias("valid"), F.lit(allowed).alias("import_allowed"))
 
 
 def tag_vocabulary_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -38,15 +38,5 @@ def export_csv(df: DataFrame, dirs: list[str], stem: str, run_time: dt.datetime)
     return paths
 
 
-def preview(df: DataFrame, key: str, cols: list[str], n: int = 5) -> DataFrame:
-    """A check of an export before it is sent: its first ``n`` rows by
-    ``key`` (``cols``) with the export's total row count as ``total_rows``.
-
-    The count is one scalar to the Spark driver; the ordered limit runs as a
-    top-n per task, so only ``n`` rows per task are merged."""
-    total = df.count()
-    return df.orderBy(key).limit(n).select(*cols, F.lit(total).alias("total_rows"))
-
-
 def read_export(spark, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)

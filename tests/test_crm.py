@@ -6,9 +6,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-
 from rosterflow.plans import crm
+from rosterflow.session import run_folder
 from rosterflow.sources.fetch import fetch_by_key
+from rosterflow.sources.stored import StoredTable
 
 
 def test_unknown_campaign_is_an_error(spark):
@@ -26,6 +27,9 @@ def test_field_and_tag_mapping(spark):
     assert people["email_type"] == "Personal" and "unmapped" not in people
     tags = {(r["field"], r["value"], r["note"]) for r in crm.map_tag_fields(df, crm.SIGNUP_FIELD_MAP, "signup").collect()}
     assert tags == {("Mass Texts", "Opted-In", None), ("Job Title", "Dev", "Dev")}
+    homes = spark.createDataFrame([("s1", "1 Oak St", "Lima", "OH", "45801")], "session_id string, home_addr string, home_city string, home_state string, home_zip string")
+    home = crm.map_tag_fields(homes, crm.SIGNUP_FIELD_MAP, "signup").first()
+    assert (home.type, home.value, *home.address) == ("address", "1 Oak St", "Lima", "OH", "45801", None, None)
 
 
 def test_validation_and_gaps(spark):
@@ -36,7 +40,13 @@ def test_validation_and_gaps(spark):
     checked = {r["session_id"]: r["errors"] for r in crm.validate_import(df, crm.SIGNUP_IMPORT_RULES).collect()}
     assert checked["s1"] == []
     assert checked["s2"] == ["first_name: required", "email: pattern", "home_state: pattern", "home_zip: pattern"]
-    assert crm.import_decision(crm.validate_import(df, crm.SIGNUP_IMPORT_RULES)).first()["allowed"] is False
+    path = run_folder(spark, "import")
+    all_rows = crm.validate_import(df, crm.SIGNUP_IMPORT_RULES)
+    assert crm.publish_import(all_rows.filter("session_id = 's1'"), StoredTable(spark, f"{path}/people"), f"{path}/none")
+    # A bad import leaves the table as it was and lists its rejects.
+    assert not crm.publish_import(all_rows, StoredTable(spark, f"{path}/people"), f"{path}/rejects")
+    assert [r.session_id for r in StoredTable(spark, f"{path}/people").current(df).collect()] == ["s1"]
+    assert [r.session_id for r in spark.read.parquet(f"{path}/rejects").collect()] == ["s2"]
     tags = spark.createDataFrame([("m", "S", "F", "standard", "A", None), ("m", "S", "F", "standard", "B", None),
                                   ("m", "S", "G", "text", "free", None)],
                                  "match_id string, section string, field string, type string, value string, note string")

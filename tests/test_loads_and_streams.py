@@ -1,8 +1,10 @@
 """Workbook loading and the two streams, with restarts, on inputs built here."""
 
+import io
 import os
 import tempfile
 import time
+import zipfile
 
 import pandas as pd
 from conftest import data_root
@@ -157,3 +159,31 @@ def test_unreadable_workbook_is_tried_again(spark, tmp_path):
     first = loads.load_inbox(spark, f"{tmp_path}/inbox", None, *args)
     assert [bool(r.error) for r in first.collect()] == [True]
     assert loads.load_inbox(spark, f"{tmp_path}/inbox", first, *args).count() == 1
+
+
+def test_each_kind_of_damage_gives_an_error_row(spark, tmp_path):
+    from rosterflow.sources import workbooks
+
+    good = workbook([["a"], ["x"]])
+    # Deliberately corrupted workbooks.
+    damaged = {
+        "text": b"not a workbook", "cut": good[: len(good) // 2], "index": _without(good, "xl/sharedStrings.xml", b"<sst/>"),
+        "sheet": _without(good, "xl/worksheets/data.xml", None), "entry": _without(good, "xl/workbook.xml", b"<workbook/>"),
+        "bytes": good.replace(b"<sheetData>", b"<sheetDatA>"), "good": good}
+    for name, content in damaged.items():
+        (tmp_path / f"{name}.xlsx").write_bytes(content)
+    rows = workbooks.scan_workbooks(spark, str(tmp_path)).collect()
+    assert {r.file for r in rows} == {f"{name}.xlsx" for name in damaged}
+    assert [(r.file, r.cells) for r in rows if r.error is None] == [("good.xlsx", {"a": "x"})]
+
+
+def _without(content, name, instead):
+    """A workbook in which one part is missing or replaced."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for part in old.namelist():
+            if part != name:
+                new.writestr(part, old.read(part))
+            elif instead is not None:
+                new.writestr(part, instead)
+    return out.getvalue()

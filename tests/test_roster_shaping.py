@@ -187,13 +187,3 @@ def test_new_work_sites(spark, folder):
     assert sorted(int(i[13:]) for i in out.id) == list(range(top + 1, top + 1 + len(fresh)))
     want = sorted((f"{address(s)}, {address(ci)}, {a}", address(s), address(ci), a, "Active") for s, ci, a in fresh)
     assert sorted(map(tuple, out[["name", "address", "city", "state", "status"]].values.tolist())) == want
-
-
-def test_export_preview(spark):
-    from rosterflow.sources.exports import preview
-
-    df = spark.createDataFrame([(f"s{i:02d}", f"name{i}") for i in range(12)] + [(None, "blank")], "k string, name string")
-    got = preview(df, "k", ["k", "name"], n=3).collect()
-    # NULL keys sort first, as in an ascending sort of the export.
-    assert [(r["k"], r["name"], r["total_rows"]) for r in got] == [(None, "blank", 13), ("s00", "name0", 13), ("s01", "name1", 13)]
-    assert preview(df.limit(0), "k", ["k"]).collect() == []
