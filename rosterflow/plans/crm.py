@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators.ranking import least_per_key
 from rosterflow.operators.sets import union_by_name
-from rosterflow.operators.snapshots import current_version
+from rosterflow.operators.snapshots import current_version, top_versions
 from rosterflow.plans import edges, membership, people, signup, sites
 from rosterflow.session import run_folder
+from rosterflow.sources.snapshots import SnapshotTable
 from rosterflow.sources.stored import StoredTable
 from rosterflow.sources.tables import Tables
 
@@ -448,6 +449,9 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
     """All change sets of the current roster period, each written as its own
     table under ``folder`` and read back.
 
+    The two newest snapshots are stored once, bucketed by employee; the jobs that
+    compare them read no older ones and find their rows in place.
+
     New sites are written first, so their ids are fixed once and the site,
     person and link jobs join to the extended dimension. The other change sets
     are independent; their jobs are submitted from a small thread pool so
@@ -455,20 +459,23 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
     a lost executor costs one step, not the whole period."""
     t = Tables(spark, root)
     roster = t.barg_rows
-    sites.new_sites(roster, t.work_sites).write.mode("errorifexists").parquet(f"{folder}/new_sites")
+    snapshots = SnapshotTable(spark, f"{folder}/roster", roster)
+    snapshots.load(roster.filter(F.col("file").isin(top_versions(roster))))
+    recent = snapshots.latest()
+    sites.new_sites(recent, t.work_sites).write.mode("errorifexists").parquet(f"{folder}/new_sites")
     created = spark.read.parquet(f"{folder}/new_sites")
     dim = union_by_name(t.work_sites.select(*sites.SITE_COLUMNS), created)
-    refresh = membership.status_refresh(roster, t.member_statuses)
+    refresh = membership.status_refresh(recent, t.member_statuses)
     plans = {
-        "deactivate_sites": sites.unstaffed_sites(roster, dim),
-        "reactivate_sites": sites.reactivated_sites(roster, dim),
+        "deactivate_sites": sites.unstaffed_sites(recent, dim),
+        "reactivate_sites": sites.reactivated_sites(recent, dim),
         "site_local_changes": sites.site_local_changes(roster, dim),
-        "person_changes": people.person_changes(roster, dim),
+        "person_changes": people.person_changes(recent, dim),
         "dues_only_people": people.dues_only_people(t.dues_lines, roster),
-        "address_changes": people.address_changes(roster, t.address_crosswalk),
-        "terminations": people.terminations(roster),
-        "edges_removed": edges.edges_removed(roster, dim),
-        "edges_added": edges.edges_added(roster, dim),
+        "address_changes": people.address_changes(recent, t.address_crosswalk),
+        "terminations": people.terminations(recent),
+        "edges_removed": edges.edges_removed(recent, dim),
+        "edges_added": edges.edges_added(recent, dim),
         "member_status_changes": membership.status_changes(refresh, t.status_baseline),
     }
 
@@ -480,6 +487,7 @@ def change_sets(spark: SparkSession, root: str, folder: str, parallel: int = 4)
         list(pool.map(write, plans.items()))
     out = {"new_sites": created}
     out.update({name: spark.read.parquet(f"{folder}/{name}") for name in plans})
+    snapshots.forget()
     return out, roster
 
 

@@ -184,6 +184,8 @@ def dues_only_people_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_terminations(spark: SparkSession, root: str) -> DataFrame:
+    """Who left, from the given roster. For rosters kept in a ``SnapshotTable``,
+    ``terminations(table.latest())`` finds them without moving roster rows."""
     return terminations(Tables(spark, root).barg_rows)
 
 

@@ -75,3 +75,20 @@ def test_signups_are_imported_once(spark, sf01):
     store = run_folder(spark, "store")
     assert signup.signup_intake_entities(spark, sf01, store).count() > 0
     assert signup.signup_intake_entities(spark, sf01, store).count() == 0
+
+
+def test_snapshots_are_compared_where_they_lie(spark, sf01):
+    from rosterflow.plans import people
+    from rosterflow.sources.snapshots import SnapshotTable
+    from rosterflow.sources.tables import Tables
+
+    roster, path = Tables(spark, sf01).barg_rows, run_folder(spark, "roster")
+    first = SnapshotTable(spark, path, roster, buckets=4)
+    first.load(roster)
+    first.forget()
+    table = SnapshotTable(spark, path, roster, buckets=4)
+    table.load(roster.filter(roster.file == table.files()[1]))
+    assert table.latest(99).count() == roster.count()
+    gone = people.terminations(table.latest())
+    assert "Exchange" not in gone._jdf.queryExecution().executedPlan().toString()
+    assert rows(gone) == rows(people.terminations(roster))
