@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from hashlib import sha256
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,16 +46,17 @@ def _read_role(role: str) -> str:
 class PartVisitor:
     """Flattens the typed parts of one conversation in order.
 
-    Text is escaped; every other part leaves a placeholder with its number,
+    Text is escaped, neighbouring texts together, as a control string may be
+    spread over several; every other part leaves a placeholder with its number,
     and a record of what it refers to and how many tokens it expands to."""
 
     attachments: list[dict] = field(default_factory=list)
 
-    def visit(self, part: dict) -> str:
-        return getattr(self, f"visit_{part['type'] or 'text'}", self.visit_unknown)(part)
-
-    def visit_text(self, part: dict) -> str:
-        return escape(part["text"] or "")
+    def flatten(self, parts: list[dict]) -> str:
+        visitors = [(getattr(self, f"visit_{part['type']}", None), part) for part in parts]
+        runs = groupby(visitors, key=lambda visited: visited[0] is None)
+        return "".join(
+            escape("".join(part["text"] or "" for _, part in run)) if texts else "".join(visit(part) for visit, part in run) for texts, run in runs)
 
     def visit_image(self, part: dict) -> str:
         squares = [max(1, math.ceil((part[side] or 0) / IMAGE_SQUARE)) for side in ("width", "height")]
@@ -66,9 +68,6 @@ class PartVisitor:
     def visit_document(self, part: dict) -> str:
         return self._placeholder("document", part, max(1, part["pages"] or 0) * PAGE_TOKENS)
 
-    def visit_unknown(self, part: dict) -> str:
-        return self.visit_text(part)
-
     def _placeholder(self, kind: str, part: dict, tokens: int) -> str:
         self.attachments.append({"type": kind, "ref": part["ref"], "tokens": tokens})
         return f"<|{kind}_{len(self.attachments)}|>"
@@ -80,7 +79,7 @@ def format_turns(turns: list[dict]) -> dict:
     for turn in turns:
         role = turn["role"] or ""
         head = f"{BEGIN}{_role(role)}\n"
-        body = "".join(visitor.visit(part) for part in turn["parts"] or [])
+        body = visitor.flatten(turn["parts"] or [])
         if role == LEARNED_ROLE:
             learned.append({"start": at + len(head), "end": at + len(head) + len(body)})
         out.append(f"{head}{body}{END}\n")
