@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm.rows import doc_of, located
+from rosterflow.llm.rows import doc_of, located, possibly_in
 from rosterflow.session import run_folder
 from rosterflow.sources.tables import read_table
 
@@ -69,8 +69,11 @@ def trusted_patterns(mentions: DataFrame, docs: DataFrame, folder: str) -> DataF
     identifiers, but mostly other words, and so earns no trust."""
     spark = docs.sparkSession
     seen = mentions.where("known").groupBy("pattern").agg(F.count_distinct("value").alias("values")).where(F.col("values") >= SUPPORT)
-    words = docs.select(F.explode(F.split("text", r"\s+")).alias("pattern")).join(seen.select("pattern"), "pattern", "left_semi")
-    patterns = seen.join(words.groupBy("pattern").agg(F.count("*").alias("uses")), "pattern").select("pattern", "uses")
+    seen.write.parquet(f"{folder}/seen")
+    seen = spark.read.schema("pattern STRING, values BIGINT").parquet(f"{folder}/seen")
+    # Only words that may be patterns are counted, in each task before they are shuffled.
+    words = possibly_in(docs.select(F.explode(F.split("text", r"\s+")).alias("pattern")), seen, "pattern")
+    patterns = words.groupBy("pattern").agg(F.count("*").alias("uses")).join(seen, "pattern").select("pattern", "uses")
     patterns.write.parquet(f"{folder}/patterns")
     patterns = spark.read.schema("pattern STRING, uses BIGINT").parquet(f"{folder}/patterns")
     edges = mentions.join(patterns, "pattern").groupBy("pattern", "uses", "value").agg(
