@@ -155,16 +155,40 @@ def _same_share(a: str, b: str) -> F.Column:
         f"aggregate(sequence(1, {TREES * DEPTH}), 0, (n, k) -> n + if(substring({a}, k, 1) = substring({b}, k, 1), 1, 0)) / {TREES * DEPTH}")
 
 
-def candidates(sets: DataFrame, folder: str, similarity: float) -> DataFrame:
+def _floor(similarity: float, errors: int) -> float:
+    """Share of two signatures that must agree for a look at the full sets: so many standard errors less than ``similarity``."""
+    return similarity - errors * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
+
+
+def rare_partners(crowded: DataFrame, docs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of sets that share what few others have, among sets of regions that are too large to compare all.
+
+    Texts of one form look alike in any signature; two that are closer than that
+    share shingles that the form lacks. Each shingle pairs the first and the last
+    of its sets in an order of its own, which are all there are if it is in two.
+    Only these two are kept per shingle, in every task already, so a shingle of
+    very many sets costs no more than a rare one."""
+    members = crowded.select(F.col("a").alias("place"), F.xxhash64("a").alias("id"))
+    shingles = possibly_in(docs.select("place", "text"), members.select("place"), "place").join(members.select("place"), "place").mapInArrow(
+        _shingle_sets, f"place {PLACE}, shingles ARRAY<BIGINT>").select(F.xxhash64("place").alias("id"), F.explode("shingles").alias("shingle"))
+    # Exclusive or with the shingle gives the order, and the id back.
+    order = F.col("id").bitwiseXOR(F.col("shingle"))
+    pairs = shingles.groupBy("shingle").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first != last").select(
+        F.col("first").bitwiseXOR(F.col("shingle")).alias("x"), F.col("last").bitwiseXOR(F.col("shingle")).alias("y")).select(
+        F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y")).distinct()
+    known = members.join(sets.select("place", "sketch"), "place")
+    end = lambda id, name: known.select(F.col("id").alias(id), F.col("place").alias(name), F.col("sketch").alias(f"sketch_{name}"))
+    return pairs.join(end("x", "a"), "x").join(end("y", "b"), "y").where(_same_share("sketch_a", "sketch_b") >= _floor(similarity, 5)).select("a", "b")
+
+
+def candidates(sets: DataFrame, docs: DataFrame, folder: str, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``) of sets that may be similar, ``a`` before ``b``.
 
     The number of pairs grows with the number of sets, also where thousands
-    share a prefix: such a region gets the neighbours in each order and the
-    pairs with its hub, not all pairs. ``similarity`` sets how much of two
-    signatures must agree for a look at the full sets: three standard errors
-    less."""
+    share a prefix: such a region gets the neighbours in each order, the pairs
+    with its hub, and :func:`rare_partners`, not all pairs."""
     spark = sets.sparkSession
-    floor = similarity - 3 * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
+    floor = _floor(similarity, 3)
     label = F.col("signature").substr(F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
     trees = sets.select("place", "sketch", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
         "place", "sketch", "tree", label.alias("label"))
@@ -177,7 +201,8 @@ def candidates(sets: DataFrame, folder: str, similarity: float) -> DataFrame:
     hubs = members.groupBy("tree", "region").agg(F.max(F.struct("alike", "a", "sketch")).alias("hub"))
     to_hub = members.join(hubs, ["tree", "region"]).where(_same_share("sketch", "hub.sketch") >= floor).select(
         "a", F.col("hub.a").alias("b"))
-    pairs = near.where("b IS NOT NULL").select("a", "b").unionByName(to_hub).where("a != b")
+    rare = rare_partners(members.select("a").distinct(), docs, sets, similarity)
+    pairs = near.where("b IS NOT NULL").select("a", "b").unionByName(to_hub).unionByName(rare).where("a != b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -228,7 +253,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets.write.parquet(f"{folder}/sets")
     sets = spark.read.schema(sets.schema).parquet(f"{folder}/sets")
 
-    pairs = candidates(sets, folder, percent / 100)
+    pairs = candidates(sets, docs, folder, percent / 100)
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.schema(pairs.schema).parquet(f"{folder}/pairs")
     ends = pairs.select(F.col("a").alias("place")).unionByName(pairs.select(F.col("b").alias("place"))).distinct()
