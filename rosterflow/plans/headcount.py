@@ -6,12 +6,10 @@ of both subsidiaries arrive in one table with a ``subsidiary`` label, so a
 single join tree serves both and the label makes a final de-duplication
 unnecessary.
 
-Plan shape: date filter pushed into the scan; the three fixed lookup tables
-(53 states, a dozen unit codes, a few hundred ZIP areas) are broadcast after a
-bounded row check, so the fact side never shuffles for the joins (a lookup
-past the bound is joined by a shuffle instead); the distinct count runs as a partial
-aggregate on (cell, uuid) followed by a count per cell, which keeps a hot cell
-spread over many tasks."""
+Plan shape: the date filter reaches the scan; Spark broadcasts the lookup tables
+(states, unit codes, ZIP areas) as long as their size allows, so the facts do not
+move for the joins; the distinct count runs as a partial aggregate on (cell, uuid)
+followed by a count per cell, which keeps a hot cell spread over many tasks."""
 
 from __future__ import annotations
 
