@@ -16,7 +16,6 @@ from rosterflow.operators.ranking import greatest_per_key
 from rosterflow.operators.sets import not_exists
 from rosterflow.operators.sites import REMOTE_STREET, join_sites, union_rows
 from rosterflow.operators.snapshots import current_version, diff_versions, same_period, snapshot_bounds
-from rosterflow.session import run_folder
 from rosterflow.sources.tables import Tables
 
 PERSON_PREFIX = "EMP-"

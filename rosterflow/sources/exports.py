@@ -7,7 +7,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 EXPORT_TIME_FORMAT = "%Y-%m-%d_%H-%M-%S"
 
