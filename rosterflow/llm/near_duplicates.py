@@ -25,6 +25,9 @@ SHINGLE_WORDS = 5
 TREES, DEPTH = 8, 8
 # Largest region, in sets, within which every pair is a candidate.
 REGION = 6
+# Values of the signature that are shared by a crowd. Two similar sets share as many in
+# some tree, and where no crowd does, they are compared there.
+CROWD_DEPTH = 2
 # In larger regions, how many sets that follow in the order each set is compared with.
 WINDOW = 64
 PLACE = "STRUCT<doc: BIGINT, file: BIGINT, at: BIGINT>"
@@ -97,7 +100,8 @@ def _forest_neighbours(floor: float):
     Rows come sorted by tree and label. In each leaf, every row meets the next
     few. In regions that are too large for a leaf, each row also meets the one
     most like it among those that follow, and is reported once more (``b`` is
-    null), with how typical it is, so that the region can get a hub."""
+    null), with how typical it is, so that the region can get a hub. It is
+    ``crowded`` if more rows than a leaf holds share ``CROWD_DEPTH`` values with it."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
@@ -122,6 +126,9 @@ def _forest_neighbours(floor: float):
             starts = np.append(np.flatnonzero(new), len(batch))
             ends = np.repeat(starts[1:], np.diff(starts))
             large = np.flatnonzero(np.repeat(np.diff(starts) > REGION, np.diff(starts)))
+            new[1:] |= (label[1:, :CROWD_DEPTH] != label[:-1, :CROWD_DEPTH]).any(1)
+            sizes = np.diff(np.append(np.flatnonzero(new), len(batch)))
+            crowded = np.repeat(sizes > REGION, sizes)
             best, partner = np.zeros(len(large)), np.full(len(large), -1)
             for step in range(1, WINDOW + 1):
                 i = np.flatnonzero(large + step < ends[large])
@@ -143,8 +150,8 @@ def _forest_neighbours(floor: float):
             yield pa.RecordBatch.from_arrays(
                 [place.take(pa.array(a)), place.take(pa.array(b, mask=b < 0)), pa.array(tree[a]),
                  pa.array(label[a, 0].astype(np.int64)), pa.array(np.concatenate([*alike, typical[large]]).astype(float)),
-                 batch.column("sketch").take(pa.array(a, mask=b >= 0))],
-                ["a", "b", "tree", "region", "alike", "sketch"])
+                 batch.column("sketch").take(pa.array(a, mask=b >= 0)), pa.array(crowded[a])],
+                ["a", "b", "tree", "region", "alike", "sketch", "crowded"])
 
     return scan
 
@@ -186,7 +193,7 @@ def candidates(sets: DataFrame, docs: DataFrame, folder: str, similarity: float)
 
     The number of pairs grows with the number of sets, also where thousands
     share a prefix: such a region gets the neighbours in each order, the pairs
-    with its hub, and :func:`rare_partners`, not all pairs."""
+    with its hub, and, for sets in a crowd, :func:`rare_partners`, not all pairs."""
     spark = sets.sparkSession
     floor = _floor(similarity, 3)
     label = F.col("signature").substr(F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
@@ -194,14 +201,14 @@ def candidates(sets: DataFrame, docs: DataFrame, folder: str, similarity: float)
         "place", "sketch", "tree", label.alias("label"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     near = trees.repartitionByRange(parts, "tree", "label").sortWithinPartitions("tree", "label").mapInArrow(
-        _forest_neighbours(floor), f"a {PLACE}, b {PLACE}, tree INT, region BIGINT, alike DOUBLE, sketch BINARY")
+        _forest_neighbours(floor), f"a {PLACE}, b {PLACE}, tree INT, region BIGINT, alike DOUBLE, sketch BINARY, crowded BOOLEAN")
     near.write.parquet(f"{folder}/neighbours")
     near = spark.read.schema(near.schema).parquet(f"{folder}/neighbours")
     members = near.where("b IS NULL").select("a", "tree", "region", "alike", "sketch")
     hubs = members.groupBy("tree", "region").agg(F.max(F.struct("alike", "a", "sketch")).alias("hub"))
     to_hub = members.join(hubs, ["tree", "region"]).where(_same_share("sketch", "hub.sketch") >= floor).select(
         "a", F.col("hub.a").alias("b"))
-    rare = rare_partners(members.select("a").distinct(), docs, sets, similarity)
+    rare = rare_partners(near.where("b IS NULL AND crowded").select("a").distinct(), docs, sets, similarity)
     pairs = near.where("b IS NOT NULL").select("a", "b").unionByName(to_hub).unionByName(rare).where("a != b")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
