@@ -52,6 +52,17 @@ def test_sheet_reader_headers():
     assert sheet_rows(workbook([ROSTER_HEADER] + ROSTER_ROWS, shared=True)) == rows
 
 
+def test_sheets_are_read_some_rows_at_a_time(monkeypatch):
+    from rosterflow.sources import workbooks
+
+    monkeypatch.setattr(workbooks, "CHUNK_ROWS", 2)
+    content = workbook([["a"], ["1"], ["2"], [None], ["3"], ["4"], ["5", "wide"]])
+    chunks = list(workbooks.sheet_chunks(content))
+    assert [len(c) for c in chunks] == [2, 2, 1]
+    assert [r["a"] for c in chunks for r in c] == list("12345")
+    assert chunks[0][0] == {"a": "1", "Unnamed: 1": None} and chunks[2][0]["Unnamed: 1"] == "wide"
+
+
 def test_load_workbooks(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write(folder, "2301_barg.xlsx", [ROSTER_HEADER] + ROSTER_ROWS)
