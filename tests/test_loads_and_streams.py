@@ -7,6 +7,7 @@ import time
 import zipfile
 
 import pandas as pd
+import pyarrow as pa
 from conftest import data_root
 from pyspark.sql import functions as F
 from workbook_files import workbook
@@ -172,6 +173,19 @@ def test_unreadable_workbook_is_tried_again(spark, tmp_path):
     assert loads.load_inbox(spark, f"{tmp_path}/inbox", first, *args).count() == 1
 
 
+def test_damage_at_the_end_leaves_no_rows_of_a_streamed_workbook(spark, tmp_path, monkeypatch):
+    from rosterflow.sources import workbooks
+
+    monkeypatch.setattr(workbooks, "CHUNK_ROWS", 2)
+    # Deliberately corrupted: the last cell names a shared string that is missing.
+    sheet = "".join(f'<row r="{r}"><c r="A{r}" t="s"><v>{v}</v></c></row>' for r, v in enumerate([0, 1, 1, 1, 1, 9], start=1))
+    main = workbooks.NS["m"]
+    bad = _without(workbook([["a"], ["x"]]), "xl/worksheets/data.xml", f'<worksheet xmlns="{main}"><sheetData>{sheet}</sheetData></worksheet>'.encode())
+    files = pa.RecordBatch.from_pylist([{"path": "in/2306_dues.xlsx", "content": bad}])
+    rows = [r for batch in workbooks._parse_batches(iter([files])) for r in batch.to_pylist()]
+    assert [(r["file"], r["cells"], bool(r["error"])) for r in rows] == [("2306_dues.xlsx", None, True)]
+
+
 def test_each_kind_of_damage_gives_an_error_row(spark, tmp_path):
     from rosterflow.sources import workbooks
 
