@@ -1,6 +1,7 @@
 """Workbook loading and the two streams, with restarts, on inputs built here."""
 
 import io
+import json
 import os
 import tempfile
 import time
@@ -154,6 +155,22 @@ def test_response_stream_restarts(spark):
     assert got == expected_sessions(root)
 
 
+def test_response_stream_keeps_the_ledger_off_the_driver(spark, tmp_path, capsys):
+    # Made-up responses for the test.
+    text = json.dumps({"id": 1, "session_id": "s1", "status": "Complete"})
+    landed = spark.sql("SELECT 1L survey_id, 'x' survey_title, 1 page, TIMESTAMP_NTZ'2023-01-01 00:00:00' fetched_at").selectExpr(
+        "*", f"""'{text}' response_json""")
+    landed.write.parquet(str(tmp_path / "landing"))
+    ledger = spark.createDataFrame([("s0",)], "session_id string")
+    query = response_stream.start(spark, str(tmp_path / "landing"), ledger, str(tmp_path / "sink"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [r.session_id for r in response_stream.read_sink(spark, str(tmp_path / "sink")).collect()] == ["s1"]
+
+
 def test_quoted_tab_stays_in_its_field(spark, tmp_path):
     from rosterflow.sources.delimited import read_tsv
 
