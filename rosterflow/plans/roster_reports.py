@@ -4,7 +4,7 @@ ZIP, address-case, name and local parsing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.codes import dues_local, local_district, roster_local, union_of
@@ -30,33 +30,21 @@ def file_periods(roster: DataFrame) -> DataFrame:
 def churn_by_file(roster: DataFrame) -> DataFrame:
     """Added, removed and kept union employees for each consecutive pair of files.
 
-    Each (file, empid) presence also counts as presence in the predecessor
-    slot of the next file, so one grouping on (file, empid) yields all three
-    counts for every pair. The file pairs are one row per snapshot file;
-    adaptive execution broadcasts them when their runtime size is small."""
-    present = union_rows(roster).filter(F.col("empid").isNotNull()).select("file", "empid").distinct()
-    files = roster.select("file").distinct()
-    pairs = version_pairs(files)
-    nxt = pairs.filter(F.col("previous_file").isNotNull()).select(
-        F.col("previous_file").alias("__from"), F.col("file").alias("__to")
-    )
-    as_previous = present.join(nxt, present["file"] == nxt["__from"]).select(
-        F.col("__to").alias("file"), "empid", F.lit(False).alias("__cur"), F.lit(True).alias("__prev")
-    )
-    as_current = present.select("file", "empid", F.lit(True).alias("__cur"), F.lit(False).alias("__prev"))
-    flags = union_by_name(as_current, as_previous).groupBy("file", "empid").agg(
-        F.bool_or("__cur").alias("c"), F.bool_or("__prev").alias("p")
-    )
-    counts = flags.groupBy("file").agg(
-        F.count_if(F.col("c") & ~F.col("p")).alias("added"),
-        F.count_if(~F.col("c") & F.col("p")).alias("removed"),
-        F.count_if(F.col("c") & F.col("p")).alias("kept"),
-    )
-    with_prev = pairs.filter(F.col("previous_file").isNotNull())
-    return with_prev.join(counts, "file", "left").select(
-        "file", "previous_file",
-        *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["added", "removed", "kept"]],
-    )
+    Each employee's files are put in order, so that one is kept where the file
+    before is the predecessor. The others of the two files were added or
+    removed. Rows are dealt by employee over all shuffle partitions: names of
+    files and ids compress so well that partitions merged by their size would
+    hold very many rows."""
+    parts = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    present = union_rows(roster).filter(F.col("empid").isNotNull()).select("file", "empid").repartition(parts, "empid")
+    before = F.lag("file").over(Window.partitionBy("empid").orderBy("file"))
+    steps = present.withColumn("before", before).filter("NOT file <=> before").groupBy("file", "before").agg(F.count("*").alias("n"))
+    # From here on there are only a few rows per file.
+    counts = version_pairs(roster.select("file").distinct()).join(steps, "file", "left").groupBy("file", "previous_file").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("people"),
+        F.coalesce(F.sum(F.when(F.col("before") == F.col("previous_file"), F.col("n"))), F.lit(0)).alias("kept"))
+    return counts.withColumn("previous", F.lag("people").over(Window.orderBy("file"))).filter("previous_file IS NOT NULL").select(
+        "file", "previous_file", (F.col("people") - F.col("kept")).alias("added"), (F.col("previous") - F.col("kept")).alias("removed"), "kept")
 
 
 def new_field_values(roster: DataFrame) -> DataFrame:

@@ -187,3 +187,14 @@ def test_new_work_sites(spark, folder):
     assert sorted(int(i[13:]) for i in out.id) == list(range(top + 1, top + 1 + len(fresh)))
     want = sorted((f"{address(s)}, {address(ci)}, {a}", address(s), address(ci), a, "Active") for s, ci, a in fresh)
     assert sorted(map(tuple, out[["name", "address", "city", "state", "status"]].values.tolist())) == want
+
+
+def test_churn_deals_employees_over_all_partitions(spark):
+    """Merged partitions would hold more rows the larger the roster is."""
+    rows = [("a", "1"), ("a", "2"), ("a", "2"), ("b", "2"), ("b", "3"), ("b", None), ("d", "1"), ("d", "3")]
+    roster = spark.createDataFrame([(f, e, "UCW") for f, e in rows] + [("c", "1", "MGMT")], "file string, empid string, unionname string")
+    churn = roster_reports.churn_by_file(roster)
+    assert sorted(map(tuple, churn.collect())) == [("b", "a", 1, 1, 1), ("c", "b", 0, 2, 0), ("d", "c", 2, 0, 0)]
+    plan = churn._jdf.queryExecution().executedPlan().toString()
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    assert re.search(rf"hashpartitioning\(empid#\d+, {parts}\), REPARTITION_BY_NUM", plan)
