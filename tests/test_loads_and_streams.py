@@ -203,6 +203,24 @@ def test_damage_at_the_end_leaves_no_rows_of_a_streamed_workbook(spark, tmp_path
     assert [(r["file"], r["cells"], bool(r["error"])) for r in rows] == [("2306_dues.xlsx", None, True)]
 
 
+def test_spark_does_not_carry_the_content_of_workbooks_in_files(spark, tmp_path, capsys, monkeypatch):
+    from rosterflow.sources import workbooks
+
+    write(f"{tmp_path}/in box", "a b%20c.xlsx", [["a"], ["x"]])
+    cells = workbooks.scan_workbooks(spark, f"{tmp_path}/in box")
+    assert [(r.file, r.cells, r.error) for r in cells.collect()] == [("a b%20c.xlsx", {"a": "x"}, None)]
+    cells.explain()
+    assert "content" not in capsys.readouterr().out
+    batches = []
+
+    def write_batch(batch, *_):
+        batches.append((batch.columns, workbooks.read_workbooks(batch).count()))
+
+    monkeypatch.setattr(file_stream, "write_batch", write_batch)
+    file_stream.start(spark, f"{tmp_path}/in box", "", "", "", f"{tmp_path}/checkpoint").awaitTermination()
+    assert batches == [(["path", "modificationTime", "length"], 1)]
+
+
 def test_each_kind_of_damage_gives_an_error_row(spark, tmp_path):
     from rosterflow.sources import workbooks
 
