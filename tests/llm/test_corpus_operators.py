@@ -128,6 +128,16 @@ def test_fuzzy_lines_link_variants_through_the_line_they_vary(spark):
     assert got == {(0, k) for k in range(1, 150)} | {(1, 0)} | {(2, k) for k in range(150)}
 
 
+def test_fuzzy_lines_find_every_pair_in_a_crowd(spark):
+    # Made-up lines of one form. What a pair has in common beyond the form is broken up by changed letters.
+    form, rng = prose(8, 60)[:150].strip() + " ", random.Random(8)
+    own = ["".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=50)) for _ in range(150)]
+    changed = ["".join(chr(ord(c) + 1) if k % 6 == 0 else c for k, c in enumerate(text)) for text in own]
+    texts = ["\n".join(form + text for text in lines) for lines in (own, changed)]
+    got = {(r.place.doc, r.line) for r in fuzzy_lines.repeated_lines(frame(spark, texts)).collect()}
+    assert got == {(1, k) for k in range(150)}
+
+
 def test_leaks_are_found_whatever_the_case_and_punctuation(spark):
     items = [prose(20, 30) + ". " + prose(21, 6) + ".", prose(22, 90), "Short one."]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, None)], "item_id BIGINT, text STRING")
