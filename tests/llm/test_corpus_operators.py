@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,43 @@ def test_fuzzy_lines_link_variants_through_the_line_they_vary(spark):
     assert got == {(0, k) for k in range(1, 150)} | {(1, 0)} | {(2, k) for k in range(150)}
 
 
+def _edited(rng, text, edits):
+    """``text`` after random changes of single characters, made up for the test."""
+    text = list(text)
+    for at in sorted(rng.sample(range(len(text)), edits), reverse=True):
+        text[at : at + 1] = rng.choice(["", "x", text[at] + "x"])
+    return "".join(text)
+
+
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_edit_distances_equal_those_of_the_full_table():
+    rng = random.Random(5)
+    a = ["".join(rng.choice(letters) for _ in range(rng.randint(8, 60))) for letters in ("ab", "abé", "аб中", "a𝒳b") for _ in range(200)]
+    b = [_edited(rng, text, rng.randint(0, 8)) for text in a]
+    allowed = np.array([max(abs(len(x) - len(y)), rng.randint(0, 6)) for x, y in zip(a, b)])
+    want = [_distance(x, y) <= k for x, y, k in zip(a, b, allowed)]
+    assert 100 < sum(want) < 700
+    assert fuzzy_lines._within(a, b, allowed).tolist() == want
+
+
+def test_fuzzy_lines_find_lines_with_as_many_changes_as_allowed(spark):
+    rng = random.Random(6)
+    syllables = ["the", "an", "er", "tion", "ing", "st", "nd", "ou", " ", " of ", " to ", "re"]
+    lines = ["q" + "".join(rng.choice(syllables) for _ in range(n)) + "q" for n in (8, 15, 25, 40, 80, 160) for _ in range(50)]
+    changed = [_edited(rng, line, len(line) // 12) for line in lines]
+    got = {(r.place.doc, r.line) for r in fuzzy_lines.repeated_lines(frame(spark, ["\n".join(lines), "\n".join(changed)])).collect()}
+    assert len(got) >= 0.95 * len(lines)
+    assert {doc for doc, _ in got} == {1}
+
+
 def test_fuzzy_lines_find_every_pair_in_a_crowd(spark):
     # Made-up lines of one form. What a pair has in common beyond the form is broken up by changed letters.
     form, rng = prose(8, 60)[:150].strip() + " ", random.Random(8)
