@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,6 +177,19 @@ def test_fuzzy_lines_find_every_pair_in_a_crowd(spark):
     assert got == {(1, k) for k in range(150)}
 
 
+def test_fuzzy_lines_of_a_crowd_meet_only_if_their_letters_allow_it():
+    # Made-up lines of one form: each has much of one letter of its own, and one other line differs from it by a single letter.
+    form = "the form that all of these lines have in common "
+    lines = [form + 20 * x + y for x in "taonrhdc" for y in ("q", "z")]
+    rows = [row for batch in fuzzy_lines._lines(iter([pa.RecordBatch.from_pylist(
+        [{"place": k, "text": line} for k, line in enumerate(lines)])])) for row in batch.to_pylist()]
+    assert [row["size"] for row in rows] == [len(line) for line in lines]
+    crowd = pa.RecordBatch.from_pylist(
+        [{"window": 1, "at": 0, "size": r["size"], "key": k, "part": k, "letters": r["letters"]} for k, r in enumerate(rows)])
+    pairs = [(r["a"], r["b"]) for batch in fuzzy_lines._meetings(0.9, None)(iter([crowd])) for r in batch.to_pylist()]
+    assert sorted(pairs) == [(k, k + 1) for k in range(0, 16, 2)]
+
+
 def test_leaks_are_found_whatever_the_case_and_punctuation(spark):
     items = [prose(20, 30) + ". " + prose(21, 6) + ".", prose(22, 90), "Short one."]
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(9, None)], "item_id BIGINT, text STRING")
