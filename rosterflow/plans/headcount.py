@@ -9,7 +9,8 @@ unnecessary.
 Plan shape: the date filter reaches the scan; Spark broadcasts the lookup tables
 (states, unit codes, ZIP areas) as long as their size allows, so the facts do not
 move for the joins; the distinct count runs as a partial aggregate on (cell, uuid)
-followed by a count per cell, which keeps a hot cell spread over many tasks."""
+followed by a count per cell, which keeps a hot cell spread over many tasks. Metro
+areas depend on the ZIP alone, so they are joined last, to the counted cells."""
 
 from __future__ import annotations
 
@@ -53,16 +54,13 @@ def _label(c):
 
 
 def headcount(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame, zip_cbsa: DataFrame,
-              start=HEADCOUNT_START) -> DataFrame:
+              start=HEADCOUNT_START, by_quarter: bool = False) -> DataFrame:
     """One row per reporting cell with ``count`` = distinct non-null ``uuid``.
 
     A ZIP that belongs to two metro areas counts the worker in both; a NULL
-    key or a missing lookup becomes ``(null)``."""
-    zips = zip_cbsa.select(F.col("zip").alias("__zip"), "cbsa_title")
-    rows = in_unit_facts(facts, fmc_codes, states, start).join(
-        zips, F.col("building_zip5") == F.col("__zip"), "left"
-    )
-    cells = rows.select(
+    key or a missing lookup becomes ``(null)``. With ``by_quarter`` the cells of
+    a quarter are gathered for storing; a large quarter is split."""
+    workers = in_unit_facts(facts, fmc_codes, states, start).select(
         F.col("date"),
         _label(F.col("subsidiary")).alias("subsidiary"),
         _label(F.col("district")).alias("district"),
@@ -72,10 +70,14 @@ def headcount(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame, zip_cbs
         _label(F.col("building_zip5")).alias("work_zip"),
         _label(F.col("contract_code")).alias("contract"),
         _label(F.col("job_title")).alias("job_title"),
-        _label(F.col("cbsa_title")).alias("cbsa_title"),
         F.col("uuid"),
     )
-    return cells.groupBy(*CELL_KEYS).agg(F.count_distinct("uuid").alias("count"))
+    counts = workers.groupBy(*[k for k in CELL_KEYS if k != "cbsa_title"]).agg(F.count_distinct("uuid").alias("count"))
+    if by_quarter:
+        counts = counts.hint("rebalance", "date")
+    # One row per ZIP and area; the label of a missing ZIP has no area.
+    areas = zip_cbsa.filter(F.col("zip") != NULL_LABEL).select(F.col("zip").alias("work_zip"), _label(F.col("cbsa_title")).alias("cbsa_title")).distinct()
+    return counts.join(areas, "work_zip", "left").withColumn("cbsa_title", _label(F.col("cbsa_title"))).select(*CELL_KEYS, "count")
 
 
 def headcount_approx(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame, rsd: float = 0.01,
@@ -96,19 +98,20 @@ def headcount_approx(facts: DataFrame, states: DataFrame, fmc_codes: DataFrame,
 def store_headcount(cells: DataFrame, path: str) -> None:
     """Overwrite the stored headcount table, one ``date`` partition per quarter.
 
-    Rows are gathered by quarter before the write; a large quarter is split."""
-    cells.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
+    Each task writes a file for every quarter it has, so ``cells`` should come
+    from :func:`headcount` with ``by_quarter``."""
+    cells.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(path)
 
 
-def headcount_cells(spark: SparkSession, root: str) -> DataFrame:
+def headcount_cells(spark: SparkSession, root: str, by_quarter: bool = False) -> DataFrame:
     """The headcount cells computed from the tables under ``root``."""
     t = Tables(spark, root)
-    return headcount(t.dues_facts, t.state_districts, t.fmc_codes, t.zip_cbsa)
+    return headcount(t.dues_facts, t.state_districts, t.fmc_codes, t.zip_cbsa, by_quarter=by_quarter)
 
 
 def refresh_headcount(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Recompute the headcount table, store it at ``path`` and read it back."""
-    cells = headcount_cells(spark, root)
+    cells = headcount_cells(spark, root, by_quarter=True)
     store_headcount(cells, path)
     return spark.read.schema(cells.schema).parquet(path).select(*CELL_KEYS, "count")
 
