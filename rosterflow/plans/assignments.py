employee_assignment_history: collect the files of each assignment before bringing people together

Symptom: The history moves about twice the size of its input through shuffles.
Evidence: Every roster row was shuffled twice at full width, by employee and file to find the greatest assignment and then by employee and assignment to find spells (1,957,459 and 1,950,587 rows of 2,254,909).
Fix: The files of each assignment are collected in the first shuffle, so the second moves a row per assignment instead of one per file. Spells are then found in one pass over an employee's files that keeps only their first and last row.
Effect: at 1 GB of input CPU 462 -> 408 s, shuffle 1.21 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 604 -> 38 MB; at 6 GB of input CPU 1655 -> 1290 s, shuffle 7.97 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 671 -> 84 MB; with hot keys, at 1 GB of input CPU 465 -> 451 s, shuffle 1.01 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 84 MB.

@@ -26,23 +26,36 @@ def number_versions(df: DataFrame, version: str = "file") -> DataFrame:
 def spells(states: DataFrame, versions: DataFrame, key: str, state: list[str], version: str = "file") -> DataFrame:
     """Runs of neighbouring versions in which a key keeps its state (NULLs equal).
 
-    ``states`` has one row per key and version. Within rows of one state, version
-    number and row number rise together for as long as no version is missing."""
-    same = Window.partitionBy(key, *state).orderBy("number")
-    runs = states.join(F.broadcast(versions), version).withColumn("run", F.col("number") - F.row_number().over(same))
-    return runs.groupBy(key, *state, "run").agg(
-        F.min(version).alias(f"first_{version}"), F.max(version).alias(f"last_{version}"), F.count(F.lit(1)).alias(f"{version}s"),
-        F.bool_or("last").alias("current")).drop("run")
+    ``states`` has one row per key and ``number`` of a version. Only the first and
+    last row of a run are kept; how many versions it has follows from their numbers."""
+    order, held = Window.partitionBy(key).orderBy("number"), F.struct(*state)
+
+    def continued(neighbour, step: int):
+        return neighbour("number").over(order).eqNullSafe(F.col("number") + step) & neighbour(held).over(order).eqNullSafe(held)
+
+    ends = states.withColumns({"begins": ~continued(F.lag, -1), "ends": ~continued(F.lead, 1)}).filter("begins OR ends")
+    runs = ends.withColumn("final", F.when(F.col("ends"), F.col("number")).otherwise(F.lead("number").over(order))).filter("begins")
+    firsts = versions.select("number", F.col(version).alias(f"first_{version}"))
+    finals = versions.select(F.col("number").alias("final"), F.col(version).alias(f"last_{version}"), F.col("last").alias("current"))
+    return runs.join(F.broadcast(firsts), "number").join(F.broadcast(finals), "final").select(
+        key, *state, f"first_{version}", f"last_{version}", (F.col("final") - F.col("number") + 1).cast("bigint").alias(f"{version}s"), "current")
 
 
 def assignment_history(roster: DataFrame) -> DataFrame:
     """Spells of unchanged local and work site of each union employee.
 
-    Rows of one employee and file are combined into their greatest assignment
-    first, so a spell is found among at most as many rows as there are files."""
-    assigned = F.max(F.struct("unionlocal", F.upper(roster_label()).alias("work_site"))).alias("assigned")
-    states = union_rows(roster).filter(F.col("empid").isNotNull()).groupBy("empid", "file").agg(assigned).select("empid", "file", "assigned.*")
-    return spells(states, number_versions(roster), "empid", ["unionlocal", "work_site"]).select(
+    The files of each assignment are collected first. Most people keep theirs for
+    many files, and repeated rows collapse where they are read, so little is left
+    to bring together by employee, where the greatest assignment of a file counts.
+    Employees are dealt over all shuffle partitions: partitions merged by their size
+    would hold very many rows once there is a row per file again."""
+    parts = int(roster.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    versions, assignment = number_versions(roster), ["unionlocal", "work_site"]
+    rows = union_rows(roster).filter(F.col("empid").isNotNull()).join(F.broadcast(versions), "file")
+    held = rows.groupBy("empid", "unionlocal", F.upper(roster_label()).alias("work_site")).agg(F.collect_set("number").alias("numbers"))
+    states = held.repartition(parts, "empid").withColumn("number", F.explode("numbers")).groupBy("empid", "number").agg(
+        F.max(F.struct(*assignment)).alias("assigned")).select("empid", "number", "assigned.*")
+    return spells(states, versions, "empid", assignment).select(
         "empid", "first_file", "last_file", "unionlocal", "work_site", "files", "current")
 
 

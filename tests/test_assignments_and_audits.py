@@ -29,6 +29,29 @@ def test_spells_end_where_a_file_lacks_the_employee(spark):
         ("7", "1", "2", "1", "A, X, OH", 2, False), ("7", "4", "4", "1", "A, X, OH", 1, False), ("7", "5", "6", "2", None, 2, True)], key=repr)
 
 
+def test_spells_of_ids_with_several_assignments(spark):
+    """The greatest assignment of a file counts, also where a lesser one goes on beside it; NULLs are lowest and equal."""
+    held = [("7", "1", "1", "A"), ("7", "1", "1", "B"), ("7", "2", "1", "A"), ("7", "3", "1", "B"), ("7", "3", None, "Z"),
+            ("8", "1", None, None), ("8", "2", None, None), ("8", "2", None, None), ("8", "3", None, "A"), ("8", "3", None, None)]
+    roster = spark.createDataFrame(
+        [(e, f, "UCW", local, site, "X", "OH") for e, f, local, site in held],
+        "empid string, file string, unionname string, unionlocal string, workstreet string, workcity string, workstate_acronym string")
+    assert rows_of(assignments.assignment_history(roster)) == sorted([
+        ("7", "1", "1", "1", "B, X, OH", 1, False), ("7", "2", "2", "1", "A, X, OH", 1, False), ("7", "3", "3", "1", "B, X, OH", 1, True),
+        ("8", "1", "2", None, None, 2, False), ("8", "3", "3", None, "A, X, OH", 1, True)], key=repr)
+    assert rows_of(assignments.assignment_history(roster.limit(0))) == []
+
+
+def test_history_moves_a_row_per_assignment_to_each_employee(spark):
+    """Rows of all files are shuffled once; what meets by employee has one row per assignment, whatever the number of files."""
+    files = [(str(e), f"{f:02}", "UCW", "1", "A", "X", "OH") for e in range(5) for f in range(20)]
+    roster = spark.createDataFrame(files, "empid string, file string, unionname string, unionlocal string, workstreet string, workcity string, workstate_acronym string")
+    plan = assignments.assignment_history(roster)._jdf.queryExecution().executedPlan().toString()
+    moved = [i for i, line in enumerate(plan.splitlines()) if "Exchange hashpartitioning(empid" in line]
+    between = plan.splitlines()[moved[0]:moved[1]]
+    assert len(moved) == 2 and any("collect_set(number" in line for line in between) and not any("explode" in line for line in between)
+
+
 def test_signups_match_one_employee_or_none(spark):
     # Made-up people: twins, a bad ZIP, names that differ by an accent, and rows that repeat.
     roster = spark.createDataFrame(
